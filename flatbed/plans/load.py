@@ -141,8 +141,9 @@ def load_batch(
 
     ``mode`` is the save mode of each ``batch`` folder.  ``on_error``:
     ``raise`` records the failure in the audit and raises, so that a stream
-    replays the batch; ``dead_letter`` diverts the whole batch to the dead
-    letters (reason ``BATCH_FAILED``) and carries on.  ``after_write`` is
+    replays the batch; ``dead_letter`` empties the outputs the batch had
+    written, diverts all its records to the dead letters (good ones with
+    reason ``BATCH_FAILED``) and carries on.  ``after_write`` is
     called with (batch_id, output name) after each output is written.
     """
     part = f"batch={batch_id}"
@@ -157,8 +158,10 @@ def load_batch(
         good = good_documents(classified)
         bad = classified
     audit: list[AuditRow] = []
+    schemas: dict[str, T.StructType] = {}
 
     def written(name: str, df: DataFrame) -> None:
+        schemas[name] = df.schema
         rows = write_table(df, f"{out_dir}/{name}/{part}", mode)
         audit.append(AuditRow(batch_id, name, OK, rows))
         if after_write is not None:
@@ -180,6 +183,9 @@ def load_batch(
         write_audit(spark, audit, out_dir, batch_id)
         if on_error != "dead_letter":
             raise
+        for name, schema_written in schemas.items():
+            if name != DEAD_LETTER:
+                spark.createDataFrame([], schema_written).write.mode("overwrite").parquet(f"{out_dir}/{name}/{part}")
         divert_batch(classified, out_dir, batch_id, str(exc))
         return audit
     write_audit(spark, audit, out_dir, batch_id)
