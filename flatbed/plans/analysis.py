@@ -23,6 +23,7 @@ from flatbed.operators.totals import (
     join_rollup_broadcast,
     partition_total,
 )
+from flatbed.sources.messages import select_where
 from flatbed.sources.schema import ORDER_DOCUMENT, field_at
 
 
@@ -147,11 +148,19 @@ def duplicate_messages(classified: DataFrame) -> DataFrame:
     Messages are grouped on the SHA-256 digest of their bytes, so only 32
     bytes per record are shuffled, not the message itself.
     """
-    good = classified.where(F.col("reason").isNull())
-    digest = F.sha2(F.col("raw_value").cast("binary"), 256)
+    good = select_where(
+        classified,
+        F.col("reason").isNull(),
+        [
+            F.sha2(F.col("raw_value").cast("binary"), 256).alias("_digest"),
+            F.col("partition"),
+            F.col("offset"),
+            F.col("order_id"),
+        ],
+    )
     first = F.min(F.struct(F.col("partition"), F.col("offset"), F.col("order_id")))
     return (
-        good.groupBy(digest.alias("_digest"))
+        good.groupBy("_digest")
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("COPIES"))
         .select(
             F.col("_first.partition").alias("FIRST_PARTITION"),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from flatbed.plans.mapping import Mapping
 from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, missing_paths
-from flatbed.sources.messages import classify, good_documents
+from flatbed.sources.messages import classify, good_documents, select_where
 from flatbed.sources.schema import ORDER_DOCUMENT
 
 DEAD_LETTER = "dead_letter"
@@ -53,21 +53,29 @@ class AuditRow:
 
 def dead_letters(classified: DataFrame) -> DataFrame:
     """Unusable records, one row each, with the reason they were diverted."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        F.col("order_id").alias("ORDER_ID"),
-        F.col("partition").alias("MSG_PARTITION"),
-        F.col("offset").alias("MSG_OFFSET"),
-        F.col("value").alias("MSG_VALUE"),
-        F.col("reason").alias("REASON"),
+    return select_where(
+        classified,
+        F.col("reason").isNotNull(),
+        [
+            F.col("order_id").alias("ORDER_ID"),
+            F.col("partition").alias("MSG_PARTITION"),
+            F.col("offset").alias("MSG_OFFSET"),
+            F.col("value").alias("MSG_VALUE"),
+            F.col("reason").alias("REASON"),
+        ],
     )
 
 
 def success_ledger(classified: DataFrame) -> DataFrame:
     """One order id per good record, not deduplicated."""
-    return classified.where(F.col("reason").isNull()).select(
-        F.col("order_id").alias("ORDER_ID"),
-        F.col("partition").alias("MSG_PARTITION"),
-        F.col("offset").alias("MSG_OFFSET"),
+    return select_where(
+        classified,
+        F.col("reason").isNull(),
+        [
+            F.col("order_id").alias("ORDER_ID"),
+            F.col("partition").alias("MSG_PARTITION"),
+            F.col("offset").alias("MSG_OFFSET"),
+        ],
     )
 
 

@@ -109,6 +109,19 @@ def classify(
     )
 
 
+def select_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``df.where(keep).select(*columns)``, with the document parsed once per record.
+
+    A plain ``where`` on a column computed by ``from_json`` is pushed below
+    the projection that computes it, and the parse is inlined into every
+    reference: the predicate and each selected field parse the text again.
+    Filtering the projected rows inside a generator stops that rewrite, so
+    each record is parsed exactly once however many fields are read.
+    """
+    row = F.struct(keep.alias("_keep"), *columns)
+    return df.select(F.inline(F.filter(F.array(row), lambda r: r["_keep"]))).drop("_keep")
+
+
 def good_documents(classified: DataFrame) -> DataFrame:
     """Good records with the document lifted to the top level.
 
@@ -116,11 +129,15 @@ def good_documents(classified: DataFrame) -> DataFrame:
     ``order`` and ``customAttributes``.
     """
     kept = [c for c in classified.columns if c not in ("raw_value", "value", "doc", "order_id", "reason")]
-    return classified.where(F.col("reason").isNull()).select(
-        *kept,
-        F.col("doc")["topicName"].alias("topicName"),
-        F.col("doc")["order"].alias("order"),
-        F.col("doc")["customAttributes"].alias("customAttributes"),
+    return select_where(
+        classified,
+        F.col("reason").isNull(),
+        [
+            *[F.col(c) for c in kept],
+            F.col("doc")["topicName"].alias("topicName"),
+            F.col("doc")["order"].alias("order"),
+            F.col("doc")["customAttributes"].alias("customAttributes"),
+        ],
     )
 
 
