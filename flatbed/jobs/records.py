@@ -15,6 +15,13 @@ from flatbed.sources import messages
 from flatbed.sources.schema import ORDER_DOCUMENT
 
 
+# What decode_envelope returns, in DuckDB SQL over the order_messages table.
+DECODE_ENVELOPE_SQL = """
+SELECT "partition", "offset", "timestamp", TRY(DECODE(value)) AS value
+FROM order_messages
+"""
+
+
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus records reduced to partition, offset, record time and the value as text."""
     return messages.decode_envelope(records(spark, data_dir))
