@@ -76,6 +76,23 @@ def reject_reason(raw: Column, text: Column, doc: Column) -> Column:
     )
 
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Records spread over at least as many partitions as the cluster has cores.
+
+    Parsing is the costliest step per record.  Input that arrives in fewer
+    partitions than cores (one large file with one row group, a small
+    micro-batch) is spread round-robin first, so every core parses; input
+    that already has enough partitions, as any large input does, is left
+    as it is and never shuffled for this.  Streams are left as they are.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def classify(
     records: DataFrame,
     schema: T.StructType = ORDER_DOCUMENT,
@@ -91,16 +108,18 @@ def classify(
     ``doc`` (the parsed struct, corrupt field included), ``order_id`` (the
     order id when the document could be read) and ``reason``.
     """
-    raw = F.col(value_col)
     is_text = isinstance(records.schema[value_col].dataType, T.StringType)
+    narrow = spread_for_parsing(
+        records.select(
+            F.col(partition_col).alias("partition"),
+            F.col(offset_col).alias("offset"),
+            *[F.col(k) for k in keep],
+            F.col(value_col).alias("raw_value"),
+        )
+    )
+    raw = F.col("raw_value")
     text = raw if is_text else utf8_text(raw)
-    staged = records.select(
-        F.col(partition_col).alias("partition"),
-        F.col(offset_col).alias("offset"),
-        *[F.col(k) for k in keep],
-        raw.alias("raw_value"),
-        text.alias("value"),
-    ).withColumn("doc", parse_document(F.col("value"), schema))
+    staged = narrow.select("*", text.alias("value")).withColumn("doc", parse_document(F.col("value"), schema))
     doc = F.col("doc")
     return staged.select(
         "*",
