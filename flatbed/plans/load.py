@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatbed.plans.mapping import Mapping
-from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, missing_paths
+from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, missing_paths, read_paths
 from flatbed.sources.messages import classify, good_documents, select_where
-from flatbed.sources.schema import ORDER_DOCUMENT
+from flatbed.sources.schema import ORDER_DOCUMENT, keep_paths
 
 DEAD_LETTER = "dead_letter"
 SUCCESS_LEDGER = "success_ledger"
@@ -107,8 +107,9 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
 def stage(classified: DataFrame, path: str) -> DataFrame:
     """Write parsed, classified records once and read them back.
 
-    Later steps read only the columns they need from the nested Parquet copy,
-    so the JSON text is parsed once per batch however many tables are built.
+    Later steps read only the columns they need from the nested Parquet copy
+    (each table requests exactly the leaf columns it uses), so the JSON text
+    is parsed once per batch however many tables are built.
     """
     spark = classified.sparkSession
     classified.select(
@@ -158,13 +159,22 @@ def load_batch(
     if classified is None:
         classified = classify(records, schema)
     if stage_records:
-        data = stage(classified, f"{out_dir}/{STAGED}/{part}")
-        good = staged_good(data)
+        staged_path = f"{out_dir}/{STAGED}/{part}"
+        data = stage(classified, staged_path)
         bad = data.where(F.col("reason").isNotNull())
+
+        def good_for(name: str) -> DataFrame:
+            # Each table reads only the leaf columns it uses from the staged copy.
+            wanted = ["partition", "offset", "reason", "topicName", *read_paths(SPECS[name], mapping.get(name, ()), schema)]
+            return staged_good(spark.read.schema(keep_paths(data.schema, wanted)).parquet(staged_path))
     else:
         data = classified
         good = good_documents(classified)
         bad = classified
+
+        def good_for(name: str) -> DataFrame:
+            return good
+
     audit: list[AuditRow] = []
     schemas: dict[str, T.StructType] = {}
 
@@ -183,7 +193,7 @@ def load_batch(
             if lacking:
                 audit.append(AuditRow(batch_id, name, SKIPPED, None, "missing paths: " + ", ".join(lacking)))
                 continue
-            written(name, build_table(good, spec, mapping.get(name, ()), batch_time, schema=schema, **table_options))
+            written(name, build_table(good_for(name), spec, mapping.get(name, ()), batch_time, schema=schema, **table_options))
         written(SUCCESS_LEDGER, success_ledger(data))
     except Exception as exc:  # the audit records the failure before it is raised or diverted
         failed = next((n for n in (DEAD_LETTER, *tables, SUCCESS_LEDGER) if n not in {a.table for a in audit}), "")

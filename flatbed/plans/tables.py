@@ -37,11 +37,13 @@ class Paths:
         self.exploded = exploded
         self.schema = schema
         self.full = full
+        self.used: set[str] = set()
 
     def has(self, path: str) -> bool:
         return field_at(self.schema, path) is not None
 
     def __call__(self, path: str) -> Column:
+        self.used.add(path)
         if self.has(path):
             return resolve(path, self.exploded)
         f = field_at(self.full, path)
@@ -350,25 +352,12 @@ def build_table(
     return dedup_rows(row) if dedup else row.drop(PARTITION, OFFSET)
 
 
-def build_references(
-    good: DataFrame,
-    columns: Sequence[MappedColumn],
-    batch_time: Column,
-    schema: T.StructType = ORDER_DOCUMENT,
-    missing: str = "null",
-    truncate: bool = False,
-    dedup: bool = True,
-) -> DataFrame:
-    """Every name/value attribute of five scopes, tagged with scope and key.
+Scope = tuple[str, tuple[Explode, ...], str, Callable[[Paths], Column]]
 
-    ORDER: the order's attributes, key(seller, id).  CHARGES: order-level
-    charges, key = id.  LINE: each line's, key(seller, id, lineNo).
-    LINE_CHARGES: each line charge's, repeated per subline of the line and
-    discount of the charge, with the charge-level key.  PAYMENT: each payment
-    method's, with the payment key.  The five narrow frames share one schema
-    and are unioned; a missing, NULL or empty list gives no row.
-    """
-    scopes: list[tuple[str, tuple[Explode, ...], str, Callable[[Paths], Column]]] = [
+
+def reference_scopes() -> list[Scope]:
+    """The five attribute scopes of order_references: (tag, arrays, bag path, key)."""
+    return [
         ("ORDER", (), "order.customAttributes", lambda p: composite_key(p("order.sellerId"), p("order.id"))),
         (
             "CHARGES",
@@ -400,6 +389,27 @@ def build_references(
             payment_key,
         ),
     ]
+
+
+def build_references(
+    good: DataFrame,
+    columns: Sequence[MappedColumn],
+    batch_time: Column,
+    schema: T.StructType = ORDER_DOCUMENT,
+    missing: str = "null",
+    truncate: bool = False,
+    dedup: bool = True,
+) -> DataFrame:
+    """Every name/value attribute of five scopes, tagged with scope and key.
+
+    ORDER: the order's attributes, key(seller, id).  CHARGES: order-level
+    charges, key = id.  LINE: each line's, key(seller, id, lineNo).
+    LINE_CHARGES: each line charge's, repeated per subline of the line and
+    discount of the charge, with the charge-level key.  PAYMENT: each payment
+    method's, with the payment key.  The five narrow frames share one schema
+    and are unioned; a missing, NULL or empty list gives no row.
+    """
+    scopes = reference_scopes()
     spec = ORDER_REFERENCES
     frames = []
     for scope, arrays, bag, key in scopes:
@@ -450,3 +460,28 @@ def build_tables(
             continue
         out[name] = build_table(good, spec, mapping.get(name, ()), batch_time, schema=schema, **options)
     return out
+
+
+def read_paths(spec: TableSpec, columns: Sequence[MappedColumn], schema: T.StructType = ORDER_DOCUMENT) -> list[str]:
+    """Every document path a table reads: its arrays, mapped columns and derived columns.
+
+    Found by building the table's column expressions once without data, so
+    the list follows the specification and the mapping exactly.
+    """
+    groups: list[tuple[tuple[Explode, ...], list[str], Callable[[Paths], object]]]
+    if spec.name == ORDER_REFERENCES.name:
+        groups = [(arrays, [bag], key) for _, arrays, bag, key in reference_scopes()]
+    else:
+        groups = [(spec.arrays, [], lambda p: spec.derive(p))]
+    used: set[str] = {"order.id"}
+    for arrays, extra, derive in groups:
+        p = Paths({a.path: a.alias for a in arrays}, schema)
+        mapped_columns(p, columns, spec)
+        derive(p)
+        used |= p.used | set(extra)
+        for a in arrays:
+            # An exploded array needs only the fields read below it; one read
+            # for nothing but its rows is kept whole.
+            if not any(u == a.path or u.startswith(a.path + ".") for u in used):
+                used.add(a.path)
+    return sorted(used)

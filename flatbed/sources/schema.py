@@ -313,3 +313,45 @@ def without_paths(schema: T.StructType, paths: list[str]) -> T.StructType:
         out = drop(out, p.split("."))
     assert isinstance(out, T.StructType)
     return out
+
+
+def keep_paths(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of the schema that the given dotted paths reach, in schema order.
+
+    A path keeps every field on its way and the whole of the field it ends
+    at; paths the schema lacks are ignored.  Reading Parquet with this as the
+    requested schema reads only those leaf columns, while a NULL array
+    element stays a NULL element.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for step in path.split("."):
+            if node.get(step) is True:
+                break
+            node = node.setdefault(step, {})
+        else:
+            parent = tree
+            steps = path.split(".")
+            for step in steps[:-1]:
+                parent = parent[step]
+            parent[steps[-1]] = True
+
+    def cut(dtype: T.DataType, node) -> T.DataType | None:
+        if node is True:
+            return dtype
+        if isinstance(dtype, T.ArrayType):
+            inner = cut(dtype.elementType, node)
+            return None if inner is None else T.ArrayType(inner, dtype.containsNull)
+        if not isinstance(dtype, T.StructType):
+            return dtype
+        fields = []
+        for f in dtype.fields:
+            if f.name in node:
+                sub = cut(f.dataType, node[f.name])
+                if sub is not None:
+                    fields.append(T.StructField(f.name, sub, f.nullable, f.metadata))
+        return T.StructType(fields) if fields else None
+
+    out = cut(schema, tree)
+    return out if isinstance(out, T.StructType) else T.StructType([])
