@@ -29,7 +29,7 @@ def mapping(spark: SparkSession, data_dir: str) -> Mapping:
 
 
 def classified(spark: SparkSession, data_dir: str, schema: T.StructType = ORDER_DOCUMENT) -> DataFrame:
-    return classify(records(spark, data_dir), schema)
+    return classify(records(spark, data_dir), schema, spread=True)
 
 
 def good(spark: SparkSession, data_dir: str, schema: T.StructType = ORDER_DOCUMENT) -> DataFrame:

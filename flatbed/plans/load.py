@@ -144,11 +144,13 @@ def load_batch(
     stage_records: bool = True,
     after_write: Callable[[int, str], None] | None = None,
     classified: DataFrame | None = None,
+    spread: bool = False,
     **table_options,
 ) -> list[AuditRow]:
     """Load one batch of bus records into the order tables under ``out_dir``.
 
-    ``mode`` is the save mode of each ``batch`` folder.  ``on_error``:
+    ``mode`` is the save mode of each ``batch`` folder; ``spread`` is passed
+    to ``classify`` for records read straight from a table.  ``on_error``:
     ``raise`` records the failure in the audit and raises, so that a stream
     replays the batch; ``dead_letter`` empties the outputs the batch had
     written, diverts all its records to the dead letters (good ones with
@@ -157,7 +159,7 @@ def load_batch(
     """
     part = f"batch={batch_id}"
     if classified is None:
-        classified = classify(records, schema)
+        classified = classify(records, schema, spread=spread)
     if stage_records:
         staged_path = f"{out_dir}/{STAGED}/{part}"
         data = stage(classified, staged_path)

@@ -84,6 +84,9 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
     micro-batch) is spread round-robin first, so every core parses; input
     that already has enough partitions, as any large input does, is left
     as it is and never shuffled for this.  Streams are left as they are.
+
+    Meant for input read straight from a table: for input that ends in a
+    shuffle, asking for the partition count runs the shuffle stages.
     """
     if records.isStreaming:
         return records
@@ -100,23 +103,28 @@ def classify(
     value_col: str = "value",
     partition_col: str = "partition",
     offset_col: str = "offset",
+    spread: bool = False,
 ) -> DataFrame:
     """Parse every record and tag it with its reject reason.
 
+    ``spread`` applies ``spread_for_parsing`` first; pass it for input read
+    straight from a table, whose partition count is known without running
+    anything.
+
     Output columns: ``partition``, ``offset``, the ``keep`` columns,
     ``raw_value`` (binary, or text when the input is text), ``value`` (text),
     ``doc`` (the parsed struct, corrupt field included), ``order_id`` (the
     order id when the document could be read) and ``reason``.
     """
     is_text = isinstance(records.schema[value_col].dataType, T.StringType)
-    narrow = spread_for_parsing(
-        records.select(
-            F.col(partition_col).alias("partition"),
-            F.col(offset_col).alias("offset"),
-            *[F.col(k) for k in keep],
-            F.col(value_col).alias("raw_value"),
-        )
+    narrow = records.select(
+        F.col(partition_col).alias("partition"),
+        F.col(offset_col).alias("offset"),
+        *[F.col(k) for k in keep],
+        F.col(value_col).alias("raw_value"),
     )
+    if spread:
+        narrow = spread_for_parsing(narrow)
     raw = F.col("raw_value")
     text = raw if is_text else utf8_text(raw)
     staged = narrow.select("*", text.alias("value")).withColumn("doc", parse_document(F.col("value"), schema))
