@@ -47,3 +47,12 @@ def test_every_record_is_dead_lettered_or_ledgered_once(spark, data_dir, loaded)
 def test_order_batch_load_counts(spark, data_dir):
     got = {r["TABLE_NAME"]: r["ROW_COUNT"] for r in loads.order_batch_load(spark, data_dir).collect()}
     assert got == {name: getattr(J, name)(spark, data_dir).count() for name in TABLE_NAMES}
+
+
+def test_seller_table_rows(spark, data_dir):
+    got = loads.seller_table_rows(spark, data_dir).collect()
+    for name in TABLE_NAMES:
+        want = Counter(r["SELLER_ID"] for r in getattr(J, name)(spark, data_dir).select("SELLER_ID").collect())
+        mine = [r for r in got if r["TABLE_NAME"] == name]
+        assert {r["SELLER_ID"]: r["ROW_COUNT"] for r in mine} == dict(want), name
+        assert abs(sum(r["SHARE"] for r in mine) - 1.0) < 1e-9 or not mine
