@@ -9,8 +9,10 @@ of batch N replaces what N wrote before and never touches other batches.
 
 from __future__ import annotations
 
+import threading
 import traceback
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,6 +39,9 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+# Order tables written at once by one batch load.
+PARALLEL_WRITES = 4
+
 OK = "OK"
 ERROR = "ERROR"
 SKIPPED = "SKIPPED"
@@ -145,6 +150,7 @@ def load_batch(
     after_write: Callable[[int, str], None] | None = None,
     classified: DataFrame | None = None,
     spread: bool = False,
+    parallel_writes: int = PARALLEL_WRITES,
     **table_options,
 ) -> list[AuditRow]:
     """Load one batch of bus records into the order tables under ``out_dir``.
@@ -156,6 +162,11 @@ def load_batch(
     written, diverts all its records to the dead letters (good ones with
     reason ``BATCH_FAILED``) and carries on.  ``after_write`` is
     called with (batch_id, output name) after each output is written.
+
+    The order tables are independent, so up to ``parallel_writes`` of them
+    are written at once as concurrent Spark jobs, which keeps the cluster
+    busy while one table's job waits on its last tasks.  Dead letters come
+    first and the success ledger is written only after every table.
     """
     part = f"batch={batch_id}"
     if classified is None:
@@ -179,27 +190,44 @@ def load_batch(
 
     audit: list[AuditRow] = []
     schemas: dict[str, T.StructType] = {}
+    lock = threading.Lock()
+    outputs = (DEAD_LETTER, *tables, SUCCESS_LEDGER)
 
     def written(name: str, df: DataFrame) -> None:
-        schemas[name] = df.schema
+        with lock:
+            schemas[name] = df.schema
         rows = write_table(df, f"{out_dir}/{name}/{part}", mode)
-        audit.append(AuditRow(batch_id, name, OK, rows))
+        with lock:
+            audit.append(AuditRow(batch_id, name, OK, rows))
         if after_write is not None:
             after_write(batch_id, name)
 
+    def build_and_write(name: str) -> None:
+        table = build_table(good_for(name), SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
+        written(name, table)
+
+    current = DEAD_LETTER
     try:
         written(DEAD_LETTER, dead_letters(bad))
+        buildable = []
         for name in tables:
-            spec = SPECS[name]
-            lacking = missing_paths(spec, schema)
+            lacking = missing_paths(SPECS[name], schema)
             if lacking:
                 audit.append(AuditRow(batch_id, name, SKIPPED, None, "missing paths: " + ", ".join(lacking)))
-                continue
-            written(name, build_table(good_for(name), spec, mapping.get(name, ()), batch_time, schema=schema, **table_options))
+            else:
+                buildable.append(name)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            futures = {name: pool.submit(build_and_write, name) for name in buildable}
+        for name, future in futures.items():
+            error = future.exception()
+            if error is not None:
+                current = name
+                raise error
+        current = SUCCESS_LEDGER
         written(SUCCESS_LEDGER, success_ledger(data))
     except Exception as exc:  # the audit records the failure before it is raised or diverted
-        failed = next((n for n in (DEAD_LETTER, *tables, SUCCESS_LEDGER) if n not in {a.table for a in audit}), "")
-        audit.append(AuditRow(batch_id, failed, ERROR, None, "".join(traceback.format_exception_only(exc)).strip()))
+        audit.append(AuditRow(batch_id, current, ERROR, None, "".join(traceback.format_exception_only(exc)).strip()))
+        audit.sort(key=lambda a: outputs.index(a.table) if a.table in outputs else len(outputs))
         write_audit(spark, audit, out_dir, batch_id)
         if on_error != "dead_letter":
             raise
@@ -208,6 +236,7 @@ def load_batch(
                 spark.createDataFrame([], schema_written).write.mode("overwrite").parquet(f"{out_dir}/{name}/{part}")
         divert_batch(classified, out_dir, batch_id, str(exc))
         return audit
+    audit.sort(key=lambda a: outputs.index(a.table))
     write_audit(spark, audit, out_dir, batch_id)
     return audit
 

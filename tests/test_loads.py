@@ -56,3 +56,41 @@ def test_seller_table_rows(spark, data_dir):
         mine = [r for r in got if r["TABLE_NAME"] == name]
         assert {r["SELLER_ID"]: r["ROW_COUNT"] for r in mine} == dict(want), name
         assert abs(sum(r["SHARE"] for r in mine) - 1.0) < 1e-9 or not mine
+
+
+def _failing_on(table: str):
+    def hook(batch_id: int, name: str) -> None:
+        if name == table:
+            raise RuntimeError("sink unavailable")  # a made-up sink failure
+
+    return hook
+
+
+def test_failed_batch_is_diverted_whole(spark, data_dir):
+    from flatbed.jobs.common import batch_time, mapping, records
+    from flatbed.session import run_dir
+
+    out = run_dir(spark, "failed-batch")
+    recs = records(spark, data_dir)
+    audit = L.load_batch(
+        spark, recs, mapping(spark, data_dir), out, batch_time(), on_error="dead_letter", after_write=_failing_on("order_line")
+    )
+    assert [a.table for a in audit if a.status == L.ERROR] == ["order_line"]
+    dead = L.read_output(spark, out, L.DEAD_LETTER)
+    assert dead.count() == recs.count()
+    for name in TABLE_NAMES:
+        assert L.read_output(spark, out, name).count() == 0, name
+
+
+def test_failed_batch_raises_before_the_ledger(spark, data_dir):
+    import os
+
+    from flatbed.jobs.common import batch_time, mapping, records
+    from flatbed.session import run_dir
+
+    out = run_dir(spark, "failed-batch-raise")
+    with pytest.raises(RuntimeError):
+        L.load_batch(spark, records(spark, data_dir), mapping(spark, data_dir), out, batch_time(), after_write=_failing_on("order_tax_breakup"))
+    assert not os.path.exists(f"{out}/{L.SUCCESS_LEDGER}")
+    errors = [r for r in L.read_output(spark, out, L.BATCH_AUDIT).collect() if r["STATUS"] == L.ERROR]
+    assert [r["TABLE_NAME"] for r in errors] == ["order_tax_breakup"]
