@@ -8,7 +8,7 @@ element, and a path under no exploded array from the document itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,15 +28,20 @@ class Explode:
     outer: bool = True
 
 
-def resolve(path: str, exploded: dict[str, str]) -> Column:
-    """Column for a dotted document path, read from the deepest exploded ancestor."""
+def resolve(path: str, exploded: Mapping[str, str | Column]) -> Column:
+    """Column for a dotted document path, read from the deepest exploded ancestor.
+
+    An ancestor is bound to a column name (an exploded element) or to a
+    column itself (an element inside a higher-order function).
+    """
     steps = path.split(".")
     base: Column | None = None
     rest = steps
     for k in range(len(steps), 0, -1):
         prefix = ".".join(steps[:k])
         if prefix in exploded:
-            base = F.col(exploded[prefix])
+            bound = exploded[prefix]
+            base = bound if isinstance(bound, Column) else F.col(bound)
             rest = steps[k:]
             break
     if base is None:

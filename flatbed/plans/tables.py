@@ -391,6 +391,35 @@ def reference_scopes() -> list[Scope]:
     ]
 
 
+def scope_entries(scope: str, arrays: tuple[Explode, ...], bag: str, key: Callable[[Paths], Column], schema: T.StructType) -> Column:
+    """One record's attributes of one scope: an array of (REFERENCE_KEY, REFERENCE_TYPE, attribute).
+
+    The scope's arrays are walked with higher-order functions instead of
+    explodes, with the same rules: an outer array that is missing or empty
+    counts as one NULL element, an inner one contributes nothing; NULL
+    attributes and missing lists give no entry.
+    """
+
+    # Empty and placeholder arrays are left untyped and take the type of the
+    # input they stand in for, which may be a pruned read of the document.
+    def walk(level: int, bound: dict[str, Column]) -> Column:
+        p = Paths(bound, schema)
+        if level == len(arrays):
+            attrs = F.filter(p(bag), lambda a: a.isNotNull())
+            entry_key = key(p)
+            entries = F.transform(
+                attrs, lambda a: F.struct(entry_key.alias("REFERENCE_KEY"), F.lit(scope).alias("REFERENCE_TYPE"), a.alias("attr"))
+            )
+            return F.coalesce(entries, F.array())
+        step = arrays[level]
+        source = p(step.path)
+        if step.outer:
+            source = F.when(F.size(source) > 0, source).otherwise(F.array(F.lit(None)))
+        return F.coalesce(F.flatten(F.transform(source, lambda x: walk(level + 1, {**bound, step.path: x}))), F.array())
+
+    return walk(0, {})
+
+
 def build_references(
     good: DataFrame,
     columns: Sequence[MappedColumn],
@@ -406,41 +435,39 @@ def build_references(
     charges, key = id.  LINE: each line's, key(seller, id, lineNo).
     LINE_CHARGES: each line charge's, repeated per subline of the line and
     discount of the charge, with the charge-level key.  PAYMENT: each payment
-    method's, with the payment key.  The five narrow frames share one schema
-    and are unioned; a missing, NULL or empty list gives no row.
+    method's, with the payment key.  A missing, NULL or empty list gives no row.
+
+    All five scopes of a record are gathered into one array and exploded
+    once, so the input is read (and, for text input, parsed) once rather
+    than once per scope.
     """
-    scopes = reference_scopes()
     spec = ORDER_REFERENCES
-    frames = []
-    for scope, arrays, bag, key in scopes:
-        if field_at(schema, bag) is None or any(field_at(schema, a.path) is None for a in arrays):
-            continue
-        flat, exploded = explode_arrays(good, arrays)
-        p = Paths(exploded, schema)
-        attrs = flat.select(
-            *mapped_columns(p, columns, spec, missing, truncate),
-            lineage_id(F.col("topicName"), batch_time, F.col("partition"), F.col("offset")).alias(LINEAGE),
-            key(p).alias("REFERENCE_KEY"),
-            F.lit(scope).alias("REFERENCE_TYPE"),
-            F.explode(p(bag)).alias("_attr"),
-            F.col("partition").alias(PARTITION),
-            F.col("offset").alias(OFFSET),
-        ).where(F.col("_attr").isNotNull())
-        kept = [c for c in attrs.columns if c not in ("_attr", PARTITION, OFFSET)]
-        frames.append(
-            attrs.select(
-                *kept,
-                F.col("_attr")["name"].alias("ATTRIB_NAME"),
-                F.col("_attr")["value"].alias("ATTRIB_VALUE"),
-                PARTITION,
-                OFFSET,
-            )
-        )
-    if not frames:
+    readable = [
+        (scope, arrays, bag, key)
+        for scope, arrays, bag, key in reference_scopes()
+        if field_at(schema, bag) is not None and all(field_at(schema, a.path) is not None for a in arrays)
+    ]
+    if not readable:
         raise ValueError("no attribute scope is readable with this schema")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    entries = F.concat(*[scope_entries(scope, arrays, bag, key, schema) for scope, arrays, bag, key in readable])
+    p = Paths({}, schema)
+    rows = good.select(
+        *mapped_columns(p, columns, spec, missing, truncate),
+        lineage_id(F.col("topicName"), batch_time, F.col("partition"), F.col("offset")).alias(LINEAGE),
+        F.explode(entries).alias("_entry"),
+        F.col("partition").alias(PARTITION),
+        F.col("offset").alias(OFFSET),
+    )
+    kept = [c for c in rows.columns if c not in ("_entry", PARTITION, OFFSET)]
+    out = rows.select(
+        *kept,
+        F.col("_entry")["REFERENCE_KEY"].alias("REFERENCE_KEY"),
+        F.col("_entry")["REFERENCE_TYPE"].alias("REFERENCE_TYPE"),
+        F.col("_entry")["attr"]["name"].alias("ATTRIB_NAME"),
+        F.col("_entry")["attr"]["value"].alias("ATTRIB_VALUE"),
+        PARTITION,
+        OFFSET,
+    )
     return dedup_rows(out) if dedup else out.drop(PARTITION, OFFSET)
 
 
