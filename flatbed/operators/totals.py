@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest totals side, in rows, that is sent whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+from flatbed.session import materialize
 
 
 def child_sum_in_array(children: Column, measure: str) -> Column:
@@ -43,22 +42,13 @@ def join_rollup(detail: DataFrame, totals: DataFrame, keys: Sequence[str], how:
     return detail.join(totals, list(keys), how)
 
 
-def join_rollup_broadcast(
-    detail: DataFrame,
-    totals: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """The same join with the totals sent whole to every task, when they are small.
+def join_rollup_broadcast(detail: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """The same join with the totals fixed first, so that Spark knows their size.
 
-    The totals are checkpointed first (computed once, lineage cut) and their
-    row count checked; above ``max_rows`` the join falls back to a shuffle join.
+    Below ``spark.sql.autoBroadcastJoinThreshold`` they are sent whole to every
+    task; beyond it the join shuffles.
     """
-    fixed = totals.checkpoint(eager=True)
-    rows = fixed.count()
-    side = F.broadcast(fixed) if rows <= max_rows else fixed
-    return detail.join(side, list(keys), how)
+    return detail.join(materialize(totals, "totals"), list(keys), how)
 
 
 def partition_total(detail: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:

@@ -23,6 +23,7 @@ from flatbed.operators.totals import (
     join_rollup_broadcast,
     partition_total,
 )
+from flatbed.session import materialize
 from flatbed.sources.messages import select_where
 from flatbed.sources.schema import ORDER_DOCUMENT, field_at
 
@@ -259,6 +260,8 @@ def line_totals(good: DataFrame, method: str = "join") -> DataFrame:
     if method == "window":
         out = partition_total(detail, keys, "STATUS_QTY", "LINE_QTY")
     else:
+        # Written once, so that totals and detail do not each parse the documents.
+        detail = materialize(detail, "line-detail")
         totals = child_sum(detail, keys, "STATUS_QTY", "LINE_QTY")
         out = join_rollup_broadcast(detail, totals, keys) if method == "broadcast" else join_rollup(detail, totals, keys)
     return out.select(*TOTAL_COLUMNS).distinct()

@@ -1,8 +1,7 @@
 """The column mapping: which document path feeds which staging column.
 
 The mapping is configuration that shapes the plan (one select per table), so
-it is read on the driver.  It is bounded by the number of staging columns,
-and ``read_column_map`` refuses a mapping larger than ``MAX_MAPPING_ROWS``.
+it is read on the driver.  It has one row for each staging column.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_MAPPING_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class MappedColumn:
@@ -41,11 +38,8 @@ def read_column_map(df: DataFrame, mappings: Iterable[str] = ("deployed", "alter
         df.where(F.col("mapping").isin(list(mappings)))
         .select("position", "table_name", "column_name", "json_path", "width", "type_tag")
         .orderBy("position")
-        .limit(MAX_MAPPING_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"column mapping has more than {MAX_MAPPING_ROWS} rows")
     out: dict[str, list[MappedColumn]] = {}
     for r in rows:
         cols = out.setdefault(r["table_name"], [])
@@ -68,9 +62,6 @@ def mapping_rows(df: DataFrame) -> list[tuple[int, str, str, str]]:
     rows = (
         df.select("position", "table_name", "column_name", "json_path")
         .orderBy("position")
-        .limit(MAX_MAPPING_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"column mapping has more than {MAX_MAPPING_ROWS} rows")
     return [(r[0], r[1], r[2], r[3]) for r in rows]

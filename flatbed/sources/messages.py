@@ -24,6 +24,7 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -45,34 +46,74 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def with_parse_schema(schema: T.StructType) -> T.StructType:
-    """The document schema plus the field that receives unparsable text."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+def parse_one(text: Column, value_type: T.DataType) -> Column:
+    """Parse text that must be exactly one JSON value: a struct of ``value``, ``end`` and the corrupt-record field.
+
+    Spark's parser stops after the first value and ignores what follows, so
+    the text is read as one field of an object with a field behind it: ``end``
+    is 1 only if nothing but white space stood after the value.
+    """
+    schema = T.StructType(
+        [T.StructField("value", value_type), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())]
+    )
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), schema, PARSE_OPTIONS)
+
+
+def is_one(parsed: Column) -> Column:
+    """Whether ``parse_one`` read one whole value, of the kinds asked for."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & parsed["end"].eqNullSafe(1) & parsed["value"].isNotNull()
+
+
+def parse_schema(schema: T.StructType) -> T.StructType:
+    """The document schema with the order id as a variant, which keeps its JSON kind."""
+    fields = []
+    for f in schema.fields:
+        if f.name == "order" and "id" in f.dataType.fieldNames():
+            inner = [T.StructField("id", T.VariantType()) if g.name == "id" else g for g in f.dataType.fields]
+            f = T.StructField("order", T.StructType(inner))
+        fields.append(f)
+    return T.StructType(fields)
+
+
+def text_fields(schema: T.DataType) -> set[str]:
+    """Names that stand for text wherever the schema has them."""
+    texts: set[str] = set()
+    others: set[str] = set()
+
+    def walk(dtype: T.DataType) -> None:
+        if isinstance(dtype, T.ArrayType):
+            walk(dtype.elementType)
+        elif isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                (texts if isinstance(f.dataType, T.StringType) else others).add(f.name)
+                walk(f.dataType)
+
+    walk(schema)
+    return texts - others
 
 
-def parse_document(text: Column, schema: T.StructType = ORDER_DOCUMENT) -> Column:
-    """Parse JSON text against the fixed schema, permissively.
+def nested_text(text: Column, schema: T.StructType) -> Column:
+    """Whether a text field holds an object or array, which the parser would keep as text.
 
-    Malformed text, a top-level value that is not an object, and a field of
-    the wrong JSON kind all fill the corrupt-record field; the other fields
-    keep what could be read.
+    A quoted name before a colon can only be a key: inside JSON text, quotes
+    are escaped.
     """
-    return F.from_json(text, with_parse_schema(schema), PARSE_OPTIONS)
+    nested = F.regexp_extract_all(text, F.lit(r'"(\w+)"\s*:\s*[\[{]'), F.lit(1))
+    return F.arrays_overlap(nested, F.array(*[F.lit(n) for n in sorted(text_fields(schema))]))
 
 
-def reject_reason(raw: Column, text: Column, doc: Column) -> Column:
+def reject_reason(raw: Column, text: Column, parsed: Column, order_id: Column, schema: T.StructType) -> Column:
     """Why a record cannot be loaded, or NULL for a good record.
 
     The first matching reason wins: EMPTY (no value, or only white space),
     MALFORMED (not UTF-8, not one JSON object, or a field of the wrong kind),
     NO_ORDER_ID (no order, or an order id that is not a non-empty text).
     """
-    order_id = doc["order"]["id"]
     return (
         F.when(raw.isNull(), F.lit(EMPTY))
         .when(text.isNotNull() & F.regexp_like(text, F.lit(r"^\s*$")), F.lit(EMPTY))
-        .when(text.isNull() | doc.isNull() | doc[CORRUPT].isNotNull(), F.lit(MALFORMED))
-        .when(doc["order"].isNull() | order_id.isNull() | (F.length(order_id) < 1), F.lit(NO_ORDER_ID))
+        .when(text.isNull() | ~is_one(parsed) | nested_text(text, schema), F.lit(MALFORMED))
+        .when(order_id.isNull() | (F.length(order_id) < 1), F.lit(NO_ORDER_ID))
     )
 
 
@@ -113,8 +154,7 @@ def classify(
 
     Output columns: ``partition``, ``offset``, the ``keep`` columns,
     ``raw_value`` (binary, or text when the input is text), ``value`` (text),
-    ``doc`` (the parsed struct, corrupt field included), ``order_id`` (the
-    order id when the document could be read) and ``reason``.
+    ``doc`` (the parsed document), ``order_id`` (when it is a text) and ``reason``.
     """
     is_text = isinstance(records.schema[value_col].dataType, T.StringType)
     narrow = records.select(
@@ -127,12 +167,18 @@ def classify(
         narrow = spread_for_parsing(narrow)
     raw = F.col("raw_value")
     text = raw if is_text else utf8_text(raw)
-    staged = narrow.select("*", text.alias("value")).withColumn("doc", parse_document(F.col("value"), schema))
-    doc = F.col("doc")
+    staged = narrow.select("*", text.alias("value")).withColumn("_parsed", parse_one(F.col("value"), parse_schema(schema)))
+    parsed = F.col("_parsed")
+    order = parsed["value"]["order"]
+    id_text = F.try_variant_get(order["id"], "$", "string")
+    order_id = F.when(F.schema_of_variant(order["id"]) == "STRING", id_text)
+    parts = {f.name: parsed["value"][f.name] for f in schema.fields}
+    parts["order"] = order.withField("id", id_text)
     return staged.select(
-        "*",
-        F.when(doc.isNotNull(), doc["order"]["id"]).alias("order_id"),
-        reject_reason(F.col("raw_value"), F.col("value"), doc).alias("reason"),
+        *[c for c in staged.columns if c != "_parsed"],
+        F.struct(*[c.alias(n) for n, c in parts.items()]).alias("doc"),
+        order_id.alias("order_id"),
+        reject_reason(F.col("raw_value"), F.col("value"), parsed, order_id, schema).alias("reason"),
     )
 
 

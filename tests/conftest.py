@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,7 +33,3 @@ def spark():
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def data_dir(request, data_root) -> str:
     return os.path.join(data_root, request.param)
-
-
-def arrow(data_dir: str, name: str):
-    return pq.read_table(os.path.join(data_dir, f"{name}.parquet"))

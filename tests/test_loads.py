@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import model
-from conftest import arrow
+from parquet_rows import arrow
 from flatbed.jobs import loads
 from flatbed.jobs import tables as J
 from flatbed.plans import load as L

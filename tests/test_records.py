@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import arrow
+from parquet_rows import arrow
 import model
 from flatbed.jobs import records as R
 from flatbed.jobs.common import mapping

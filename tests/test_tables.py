@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import arrow
+from parquet_rows import arrow
 import model
 from flatbed.jobs import tables as J
 from flatbed.jobs.common import mapping
