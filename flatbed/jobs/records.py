@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatbed.jobs.common import COLUMN_MAP, classified, good, records
+from flatbed.jobs.loads import run_batch_load
 from flatbed.plans import analysis
-from flatbed.plans.load import dead_letters, raw_archive, success_ledger
+from flatbed.plans.load import SUCCESS_LEDGER, dead_letters, raw_archive, read_output
 from flatbed.plans.mapping import mapping_rows, read_column_map
 from flatbed.plans.tables import ORDER_HEADER, Paths, mapped_columns
-from flatbed.session import read_table
+from flatbed.session import read_table, run_dir
 from flatbed.sources import messages
 from flatbed.sources.schema import ORDER_DOCUMENT
 
@@ -32,19 +33,27 @@ def unwrap_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.unwrap_document(good(spark, data_dir))
 
 
+def appended(rows: DataFrame, name: str) -> DataFrame:
+    """The rows appended to a table below the shared folder, and the table read back."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable records with the reason they were diverted."""
-    return dead_letters(classified(spark, data_dir))
+    """Unusable records with the reason they were diverted, as appended to a dead-letter table."""
+    return appended(dead_letters(classified(spark, data_dir)), "dead-letter")
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One order id per good record."""
-    return success_ledger(classified(spark, data_dir))
+    """One order id per good record, as the batch load wrote it after its tables."""
+    out, _ = run_batch_load(spark, data_dir)
+    return read_output(spark, out, SUCCESS_LEDGER)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's order id, coordinates and text."""
-    return raw_archive(classified(spark, data_dir))
+    """Every record's order id, coordinates and text, as appended to an archive table."""
+    return appended(raw_archive(classified(spark, data_dir)), "raw-archive")
 
 
 def first_available(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,13 +161,14 @@ def load_batch(
     ``raise`` records the failure in the audit and raises, so that a stream
     replays the batch; ``dead_letter`` empties the outputs the batch had
     written, diverts all its records to the dead letters (good ones with
-    reason ``BATCH_FAILED``) and carries on.  ``after_write`` is
-    called with (batch_id, output name) after each output is written.
+    reason ``BATCH_FAILED``), and audits what is then on disk.  ``after_write``
+    is called with (batch_id, output name) after each output is written.
 
     The order tables are independent, so up to ``parallel_writes`` of them
     are written at once as concurrent Spark jobs, which keeps the cluster
-    busy while one table's job waits on its last tasks.  Dead letters come
-    first and the success ledger is written only after every table.
+    busy while one table's job waits on its last tasks.  Once one fails, no
+    other is started.  Dead letters come first and the success ledger is
+    written only after every table.
     """
     part = f"batch={batch_id}"
     if classified is None:
@@ -202,9 +204,17 @@ def load_batch(
         if after_write is not None:
             after_write(batch_id, name)
 
+    failed = threading.Event()
+
     def build_and_write(name: str) -> None:
-        table = build_table(good_for(name), SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
-        written(name, table)
+        if failed.is_set():
+            return
+        try:
+            table = build_table(good_for(name), SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
+            written(name, table)
+        except BaseException:
+            failed.set()
+            raise
 
     current = DEAD_LETTER
     try:
@@ -217,7 +227,8 @@ def load_batch(
             else:
                 buildable.append(name)
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            futures = {name: pool.submit(build_and_write, name) for name in buildable}
+            # The writers belong to the caller's Spark job group: stopping a stream cancels them.
+            futures = {name: pool.submit(inheritable_thread_target(spark)(build_and_write), name) for name in buildable}
         for name, future in futures.items():
             error = future.exception()
             if error is not None:
@@ -225,24 +236,29 @@ def load_batch(
                 raise error
         current = SUCCESS_LEDGER
         written(SUCCESS_LEDGER, success_ledger(data))
-    except Exception as exc:  # the audit records the failure before it is raised or diverted
-        audit.append(AuditRow(batch_id, current, ERROR, None, "".join(traceback.format_exception_only(exc)).strip()))
-        audit.sort(key=lambda a: outputs.index(a.table) if a.table in outputs else len(outputs))
-        write_audit(spark, audit, out_dir, batch_id)
+    except Exception as exc:  # the audit records the failure, whether it is raised or diverted
+        error = "".join(traceback.format_exception_only(exc)).strip()
+        audit = [a for a in audit if a.table != current]
         if on_error != "dead_letter":
+            audit.append(AuditRow(batch_id, current, ERROR, None, error))
+            audit.sort(key=lambda a: outputs.index(a.table))
+            write_audit(spark, audit, out_dir, batch_id)
             raise
         for name, schema_written in schemas.items():
             if name != DEAD_LETTER:
                 spark.createDataFrame([], schema_written).write.mode("overwrite").parquet(f"{out_dir}/{name}/{part}")
-        divert_batch(classified, out_dir, batch_id, str(exc))
-        return audit
+        diverted = divert_batch(classified, out_dir, batch_id)
+        skipped = [a for a in audit if a.status == SKIPPED]
+        lost = [n for n in outputs if n != DEAD_LETTER and n not in {a.table for a in skipped}]
+        audit = [AuditRow(batch_id, DEAD_LETTER, OK, diverted), *skipped]
+        audit += [AuditRow(batch_id, n, ERROR, 0, error) for n in lost]
     audit.sort(key=lambda a: outputs.index(a.table))
     write_audit(spark, audit, out_dir, batch_id)
     return audit
 
 
-def divert_batch(classified: DataFrame, out_dir: str, batch_id: int, error: str) -> None:
-    """Send every record of a failed batch to the dead letters."""
+def divert_batch(classified: DataFrame, out_dir: str, batch_id: int) -> int:
+    """Send every record of a failed batch to the dead letters; returns their number."""
     rows = classified.select(
         F.col("order_id").alias("ORDER_ID"),
         F.col("partition").alias("MSG_PARTITION"),
@@ -250,7 +266,7 @@ def divert_batch(classified: DataFrame, out_dir: str, batch_id: int, error: str)
         F.col("value").alias("MSG_VALUE"),
         F.coalesce(F.col("reason"), F.lit("BATCH_FAILED")).alias("REASON"),
     )
-    rows.write.mode("overwrite").parquet(f"{out_dir}/{DEAD_LETTER}/batch={batch_id}")
+    return write_table(rows, f"{out_dir}/{DEAD_LETTER}/batch={batch_id}")
 
 
 def write_audit(spark: SparkSession, audit: list[AuditRow], out_dir: str, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -75,11 +76,15 @@ def test_failed_batch_is_diverted_whole(spark, data_dir):
     audit = L.load_batch(
         spark, recs, mapping(spark, data_dir), out, batch_time(), on_error="dead_letter", after_write=_failing_on("order_line")
     )
-    assert [a.table for a in audit if a.status == L.ERROR] == ["order_line"]
-    dead = L.read_output(spark, out, L.DEAD_LETTER)
-    assert dead.count() == recs.count()
-    for name in TABLE_NAMES:
-        assert L.read_output(spark, out, name).count() == 0, name
+    # The audit tells what is on disk after the diversion, one row per output.
+    assert [a.table for a in audit] == [L.DEAD_LETTER, *TABLE_NAMES, L.SUCCESS_LEDGER]
+    for a in audit:
+        assert a.status == (L.OK if a.table == L.DEAD_LETTER else L.ERROR)
+        folder = f"{out}/{a.table}/batch=0"
+        assert a.rows == (spark.read.parquet(folder).count() if os.path.isdir(folder) else 0)
+        assert a.rows == (recs.count() if a.table == L.DEAD_LETTER else 0)
+    recorded = L.read_output(spark, out, L.BATCH_AUDIT).collect()
+    assert {(r["TABLE_NAME"], r["STATUS"], r["ROW_COUNT"]) for r in recorded} == {(a.table, a.status, a.rows) for a in audit}
 
 
 def test_failed_batch_raises_before_the_ledger(spark, data_dir):
