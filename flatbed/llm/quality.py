@@ -135,9 +135,10 @@ def judge(measured: DataFrame) -> DataFrame:
         | (F.col("measured.broken_share") > F.col("usual_broken") + MORE_BROKEN)
         | (F.col("measured.token_entropy") < F.col("usual_entropy") - LESS_ENTROPY)
     )
+    # Written first, so that Spark knows how small they are and moves no document to meet them.
     return (
-        keyed.join(language, "band", "left")
-        .join(like, ["band", "length_class"], "left")
+        keyed.join(saved(language, "language-bands"), "band", "left")
+        .join(saved(like, "length-bands"), ["band", "length_class"], "left")
         .withColumn("base_failed", (F.col("measured.n_words") < LEAST_WORDS) | repeated)
         .withColumn("fertile", ~F.coalesce(outside, F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & F.col("fertile"))
