@@ -17,17 +17,16 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatbed.llm.frames import map_slices, slices
+from flatbed.llm.frames import map_slices
 
 #: Pages looked at, at most, to weigh words and tags.
-LABELLED_PAGES = 2_000
+LABELLED_PAGES = 500
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
@@ -163,30 +162,21 @@ class Weights:
 
 
 def learn(pages: DataFrame, most: int = LABELLED_PAGES) -> Weights:
-    """Weights from at most `most` pages of known content; the plain ones if there are none."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, bool]] = Counter()
-        for batch in slices(batches, "html"):
-            for page in batch.column("html").to_pylist():
-                blocks, names = read_blocks(page or "")
-                content = {k for k, n in enumerate(names) if n in CONTENT}
-                if len(content) != 1:
-                    continue
-                for block in blocks:
-                    inside = not content.isdisjoint(block.inside)
-                    counts["", inside] += len(block.text().split())
-                    counts.update((t, inside) for t in block.tags if t in BLOCKS | ASIDE | VOID | {"a", "b", "i", "em", "span", "strong"})
-        names, inside = zip(*counts, strict=True) if counts else ((), ())
-        columns = [pa.array(names, pa.string()), pa.array(inside, pa.bool_()), pa.array(counts.values(), pa.int64())]
-        yield pa.record_batch(columns, names=["tag", "inside", "count"])
-
-    rows = pages.select("html").limit(most).mapInArrow(count, "tag string, inside boolean, count long")
-    counts = {(r.tag, r.inside): r.total for r in rows.groupBy("tag", "inside").agg(F.sum("count").alias("total")).collect()}
+    """Weights from the first `most` pages, where their content is known; the plain ones if none is."""
+    counts: Counter[tuple[str, bool]] = Counter()
+    for (page,) in pages.select("html").head(most):
+        blocks, names = read_blocks(page or "")
+        content = {k for k, n in enumerate(names) if n in CONTENT}
+        if len(content) != 1:
+            continue
+        for block in blocks:
+            inside = not content.isdisjoint(block.inside)
+            counts["", inside] += len(block.text().split())
+            counts.update((t, inside) for t in block.tags)
     if not counts:
         return Weights()
-    odds = lambda tag: math.log((counts.get((tag, False), 0) + 1) / (counts.get((tag, True), 0) + 1))
-    tags = {t: max(0.01, odds(t)) for t, _ in counts if t and t not in CONTENT}
+    odds = lambda tag: math.log((counts[tag, False] + 1) / (counts[tag, True] + 1))
+    tags = {t: max(0.01, odds(t)) for t, _ in list(counts) if t and t not in CONTENT}
     return Weights(max(0.5, -odds("")), tags)
 
 
