@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatbed.sources.schema import field_at
+from flatbed.sources.schema import field_at, known_path
 
 
 @dataclass(frozen=True)
@@ -84,11 +84,12 @@ def flatten_arrays(df: DataFrame, paths: Sequence[str], keep_empty: bool = True,
     """Explode a list of arrays, parents first, into one flat frame.
 
     Empty or NULL arrays leave one row with a NULL element, and sibling arrays
-    multiply.  Paths that are not in ``schema`` (when given) are skipped.  With
+    multiply.  With a ``schema``, paths match its fields in any case, and those
+    that it lacks are skipped.  With
     ``keep_empty=False`` a row is dropped when the last array's element is NULL.
     Element columns are named after the path, with dots as underscores.
     """
-    wanted = [p for p in paths if schema is None or field_at(schema, p) is not None]
+    wanted = list(paths) if schema is None else [p for p in (known_path(schema, p) for p in paths) if p is not None]
     arrays = [Explode(p, p.replace(".", "_")) for p in wanted]
     out, _ = explode_arrays(df, arrays)
     if not keep_empty and arrays:

@@ -27,16 +27,17 @@ class MappedColumn:
 Mapping = dict[str, tuple[MappedColumn, ...]]
 
 
-def read_column_map(df: DataFrame, mappings: Iterable[str] = ("deployed", "alternate")) -> Mapping:
+def read_column_map(df: DataFrame, mappings: Iterable[str] | None = ("deployed", "alternate")) -> Mapping:
     """Per table, its mapped columns in position order.
 
     ``mappings`` selects the mapping variants to use; by default the tables
-    hold the union of the deployed and alternate mappings.  A column named
-    twice within a table is an error.
+    hold the union of the deployed and alternate mappings.  None takes every
+    row, for a table that holds one mapping.  A column named twice within a
+    table is an error.
     """
+    wanted = df if mappings is None else df.where(F.col("mapping").isin(list(mappings)))
     rows = (
-        df.where(F.col("mapping").isin(list(mappings)))
-        .select("position", "table_name", "column_name", "json_path", "width", "type_tag")
+        wanted.select("position", "table_name", "column_name", "json_path", "width", "type_tag")
         .orderBy("position")
         .collect()
     )

@@ -274,6 +274,22 @@ def field_at(schema: T.StructType, path: str) -> T.StructField | None:
     return found
 
 
+def known_path(schema: T.StructType, path: str) -> str | None:
+    """A dotted path as the schema writes it, whatever the case it comes in; None when a step is missing."""
+    current: T.DataType = schema
+    steps = []
+    for step in path.split("."):
+        while isinstance(current, T.ArrayType):
+            current = current.elementType
+        names = current.fieldNames() if isinstance(current, T.StructType) else []
+        same = [n for n in names if n == step] or [n for n in names if n.lower() == step.lower()]
+        if not same:
+            return None
+        steps.append(same[0])
+        current = current[same[0]].dataType
+    return ".".join(steps)
+
+
 def array_steps(schema: T.StructType, path: str) -> list[bool]:
     """For each step of a path that exists in the schema, whether it is an array."""
     current: T.DataType = schema
