@@ -15,6 +15,7 @@ vocabulary says.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -52,9 +53,12 @@ def _script(char: str) -> str:
 
 
 def script(text: str) -> str:
-    """The script of the first letters of a text, by majority; NONE without letters."""
-    names = [_script(c) for c in text[:400] if c.isalpha()]
-    return max(sorted(set(names)), key=names.count) if names else "NONE"
+    """The script that most letters of a text belong to; NONE without letters."""
+    letters: Counter[str] = Counter()
+    for char, count in Counter(text).items():
+        if char.isalpha():
+            letters[_script(char)] += count
+    return max(sorted(letters), key=letters.get) if letters else "NONE"
 
 
 def repeated_words(words) -> np.ndarray:

@@ -138,6 +138,11 @@ def test_quality_counts_and_verdicts(spark, documents):
     assert np.mean(sound) > 0.97 and np.mean(junk) < 0.1
 
 
+def test_script_counts_all_letters():
+    assert quality.script("read this first " * 40 + "потом всё остальное " * 80) == "CYRILLIC"
+    assert quality.script("12 + 3") == quality.script("") == "NONE"
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     tokenizer = Tokenizer(spark, vocabulary("byte_bpe_multi_50k.tiktoken"))
     for r in quality.report(odd_docs, tokenizer).collect():
