@@ -8,8 +8,9 @@ Instead, shorter runs are hashed, and only where their place, modulo a period,
 belongs to a difference cover: a set of residues in which every residue is the
 difference of two. Wherever two documents share a window, the cover makes sure
 that one such anchor lies at the same place of it in both. Documents that
-share an anchor are then extended: all their windows around it are hashed and
-compared in full, which decides what goes.
+share an anchor are then extended: all their windows around it are hashed, and
+the full 64 bits are compared, which decides what goes. Anchors only say where
+to look, so they travel as fewer bits.
 
 Hashes are dealt to buckets that hold about a million each, whatever the size
 of the corpus, and travel as packed arrays. Each task first settles what its
@@ -58,16 +59,21 @@ class Meeting:
     """Deals hashes to buckets, finds those that several documents hold, and answers the documents.
 
     `first` decides whom the answer reaches: every document that holds a shared
-    hash, or all but the smallest.
+    hash, or all but the smallest. `whole` compares all bits of a hash; without
+    it, different hashes may now and then count as shared.
     """
 
-    def __init__(self, size: int, groups: int, first: bool):
+    def __init__(self, size: int, groups: int, first: bool, whole: bool):
         self.bits = max(0, int(size // BUCKET_BYTES).bit_length())
-        self.groups, self.first = groups, first
+        self.groups, self.first, self.whole = groups, first, whole
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The bits of a hash that buckets tell apart: more in a larger corpus."""
-        return hashes >> np.uint64(32 - self.bits)
+        """The bits of a hash that buckets tell apart: all, or 32 and more in a larger corpus."""
+        return hashes if self.whole else hashes >> np.uint64(32 - self.bits)
+
+    def buckets(self, keys: np.ndarray) -> np.ndarray:
+        """The bucket of each key: the highest bits of its hash."""
+        return keys >> np.uint64(63 - self.bits) >> np.uint64(1) if self.whole else keys >> np.uint64(32)
 
     def send(self, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch | None:
         """Entries for the buckets, and answers where documents of this task share a hash."""
@@ -78,7 +84,8 @@ class Meeting:
         keys, docs = keys[order], docs[order]
         told = self._told(keys, docs)
         least = np.r_[True, keys[1:] != keys[:-1]]
-        return pa.concat_batches([_pack(keys[least] >> np.uint64(32), docs[least], keys[least]), self._answer(docs[told], keys[told])])
+        entries = _pack(self.buckets(keys[least]), docs[least], keys[least], self.whole)
+        return pa.concat_batches([entries, self._answer(docs[told], keys[told])])
 
     def _told(self, keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Whom to tell, among entries sorted by key and document."""
@@ -90,12 +97,13 @@ class Meeting:
         return np.repeat(np.logical_or.reduceat(later, starts), lengths)
 
     def _answer(self, docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        return _pack(-1 - docs % self.groups, docs, keys)
+        return _pack(-1 - docs % self.groups, docs, keys, whole=True)
 
     def settle(self, table: pa.Table) -> pa.Table:
         """One bucket's entries; answers pass through."""
-        keys, docs = _unpack(table)
-        if table["bucket"][0].as_py() >= 0:
+        entries = table["bucket"][0].as_py() >= 0
+        keys, docs = _unpack(table, self.whole or not entries)
+        if entries:
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             told = self._told(keys, docs)
@@ -107,37 +115,37 @@ class Meeting:
         return sent.groupBy("bucket").applyInArrow(lambda table: self.settle(table), PACKED)
 
 
-def _pack(buckets: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket; entries in order of documents, which compresses best."""
+def _pack(buckets: np.ndarray, docs: np.ndarray, keys: np.ndarray, whole: bool) -> pa.RecordBatch:
+    """One row for each bucket; entries in order of documents, which compresses best.
+
+    Unless `whole`, the bucket's number is what its keys have above the lowest 32 bits, and only those are packed.
+    """
     buckets = buckets.astype(np.int64)
     order = np.lexsort((docs, buckets))
     buckets, docs, keys = buckets[order], docs[order], keys[order]
     starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(buckets) else np.zeros(0, np.int64)
     ends = np.r_[starts[1:], len(buckets)] if len(buckets) else starts
-    # In a bucket all keys share what lies above the lowest 32 bits; answers need those bits.
-    short = len(buckets) == 0 or buckets[0] >= 0
-    packed = keys.astype("<u4" if short else "<u8")
+    packed = keys.astype("<u8" if whole else "<u4")
     rows = [(int(buckets[a]), docs[a:b].tobytes(), packed[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
     columns = list(zip(*rows, strict=True)) or [(), (), ()]
     types = pa.int64(), pa.binary(), pa.binary()
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["bucket", "docs", "keys"])
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and documents of rows that share a bucket."""
+def _unpack(table: pa.Table, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and documents of rows that share a bucket, packed with the same `whole`."""
     docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
     data = b"".join(table["keys"].to_pylist())
-    bucket = table["bucket"][0].as_py() if table.num_rows else -1
-    if bucket < 0:
+    if whole:
         return np.frombuffer(data, "<u8"), docs
-    return np.frombuffer(data, "<u4").astype(np.uint64) | np.uint64(bucket) << np.uint64(32), docs
+    return np.frombuffer(data, "<u4").astype(np.uint64) | np.uint64(table["bucket"][0].as_py()) << np.uint64(32), docs
 
 
 def _held(keys: np.ndarray, docs: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Which of the entries an answer names."""
     if not answers.num_rows:
         return np.zeros(len(keys), bool)
-    told, owners = _unpack(answers)
+    told, owners = _unpack(answers, whole=True)
     name = lambda k, d: mix(k.astype(np.uint64) ^ mix(d.astype(np.uint64)))
     return np.isin(name(keys, docs), name(told, owners))
 
@@ -165,7 +173,7 @@ def repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     groups, period = group_count(size), period_of(window)
     width = window - period + 1
     cover = np.isin(np.arange(period), COVERS[period])
-    near, same = Meeting(size, groups, first=True), Meeting(size, groups, first=False)
+    near, same = Meeting(size, groups, first=True, whole=False), Meeting(size, groups, first=False, whole=True)
 
     def anchors(words: Words, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at, hashes = words.runs(width)

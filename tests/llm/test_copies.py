@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 
 from flatbed.llm import exact_copies, jobs, near_copies, repeats
+from flatbed.llm.words import split_words
 
 
 def pairs(docs):
@@ -91,6 +94,17 @@ def test_repeats_of_odd_rows(odd_docs, monkeypatch, window):
         assert (r.repeats.n_words, r.repeats.n_removed, left) == want[r.doc_id]
 
 
+def test_words_with_similar_hashes_stay(spark):
+    words = [f"w{k}" for k in range(400_000)]
+    high = split_words(pa.array(words)).runs(1)[1] >> np.uint64(32)
+    order = np.argsort(high)
+    alike = np.flatnonzero(high[order][1:] == high[order][:-1])
+    assert len(alike)
+    rows = [(2 * n + k, words[order[at + k]]) for n, at in enumerate(alike) for k in (0, 1)]
+    found = repeats.repeats(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()
+    assert {r.doc_id: (r.text, r.repeats.n_removed) for r in found} == {key: (word, 0) for key, word in rows}
+
+
 def test_covers_hold_every_difference():
     for period, cover in repeats.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
