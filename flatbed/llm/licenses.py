@@ -1,18 +1,22 @@
 """License notices in texts: stated phrases, and text blocks that contain most of a known notice.
 
-The second part is an exact set-similarity join between the lines of all
-documents and the notices. A line matches a notice if it holds at least the
-share `CONTAINED` of the notice's distinct words. Words are ordered by the
+The second part is an exact set-similarity join between blocks of all documents
+and the notices. Blocks are the lines and, as notices are often wrapped, all runs
+of words as long as the notice, with room for words put in between, whatever line
+breaks they hold. A block matches a notice if it holds at least the share
+`CONTAINED` of the notice's distinct words. Words are ordered by the
 number of lines that hold them, counted over all documents, rarest first. A
-matching line then has to hold one of the few rarest words of the notice, its
-prefix; lines that hold none are never compared. What is left after the place
-of that word, and the line's length, must still reach the share, or the pair is
-dropped before the sets are compared. No matching pair is lost.
+matching block then has to hold one of the few rarest words of the notice, its
+prefix; blocks that hold none are never compared. What is left after the place
+of that word in a line, and the line's length, must still reach the share, or the
+pair is dropped before the sets are compared; so must all words close enough to
+it to share a run. No matching pair is lost.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -100,9 +104,11 @@ class Notices:
         self.prefixes: dict[int, list[tuple[str, int]]] = {}
         self.sets: dict[str, list[int]] = {}
         self.least: dict[str, int] = {}
+        self.spans: dict[str, int] = {}
         for label, text in notices.items():
             words = sorted(self.rank[w.encode()] for w in set(text.split()))
             self.sets[label], self.least[label] = words, math.ceil(contained * len(words) - 1e-9)
+            self.spans[label] = int(len(text.split()) / contained + 1e-9)
             for place, word in enumerate(words[: len(words) - self.least[label] + 1]):
                 self.prefixes.setdefault(word, []).append((label, place))
 
@@ -121,6 +127,26 @@ class Notices:
                     found[label] = shared / len(own)
         return found
 
+    def match_runs(self, text: list[bytes]) -> dict[str, float]:
+        """The notices that runs of a text's words contain, and the largest share contained."""
+        known = [(at, self.rank[w]) for at, w in enumerate(text) if w in self.rank]
+        places, words = [at for at, _ in known], [word for _, word in known]
+        found: dict[str, float] = {}
+        begun: dict[str, int] = {}
+        for at, word in known:
+            for label, _ in self.prefixes.get(word, ()):
+                own, span, least = self.sets[label], self.spans[label], self.least[label]
+                # Runs that begin further ahead were compared at the prefix word before this one.
+                low = bisect_left(places, max(at - span + 1, begun.get(label, 0)))
+                begun[label] = at + 1
+                if len(set(own).intersection(words[low : bisect_left(places, at + span)])) < least:
+                    continue
+                for first in range(low, bisect_right(places, at)):
+                    shared = len(set(own).intersection(words[first : bisect_left(places, places[first] + span)]))
+                    if shared >= least:
+                        found[label] = max(shared / len(own), found.get(label, 0.0))
+        return found
+
 
 def scan(
     docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, contained: float = CONTAINED
@@ -143,7 +169,7 @@ def scan(
                 words = folded.split()
                 counts.append(len(words))
                 places.append([{"word": w, "label": label} for w, label in find_phrases(words, phrases)])
-                best: dict[str, float] = {}
+                best = index.match_runs(words) if b"\n" in folded else {}
                 for line in folded.split(b"\n"):
                     for label, share in index.match(line.split()).items():
                         best[label] = max(share, best.get(label, 0.0))

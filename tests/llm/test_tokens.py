@@ -173,3 +173,36 @@ def test_license_notices_equal_comparing_all(odd_docs, no_docs):
                         want[label] = max(share, want.get(label, 0))
             assert {m.label: m.share for m in r.matches} == want
     assert licenses.report(no_docs).collect() == []
+
+
+# Notices as source files wrap them, put together for this test.
+WRAPPED = {
+    "mit": """/* Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction */""",
+    "bsd": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:""",
+    "lgpl": """dnl This library is free software; you can redistribute it and/or
+dnl modify it under the terms of the GNU Lesser General Public
+dnl License as published by the Free Software Foundation""",
+}
+
+
+def test_license_notices_over_several_lines(spark):
+    texts = [f"int x;\n\n{t}\nint y;" for t in WRAPPED.values()]
+    texts += ["\n".join(texts), "\n".join(reversed(" ".join(texts).split())), "this\nis\n" * 50 + texts[0].replace(" ", " a ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row, label in zip(licenses.report(docs).orderBy("doc_id").collect(), WRAPPED, strict=False):
+        assert label in row.labels.split(",")
+    for contained in (0.5, 0.8):
+        for row in licenses.scan(docs, contained=contained).collect():
+            folded = licenses.fold(texts[row.doc_id]).decode()
+            words, want = folded.split(), {}
+            for label, notice in licenses.NOTICES.items():
+                sought, span = set(notice.split()), int(len(notice.split()) / contained)
+                blocks = [line.split() for line in folded.split("\n")] + [words[k : k + span] for k in range(len(words))]
+                share = max(len(sought.intersection(b)) for b in blocks) / len(sought)
+                if share >= contained:
+                    want[label] = share
+            assert {m.label: m.share for m in row.matches} == want
