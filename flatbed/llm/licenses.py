@@ -11,6 +11,9 @@ prefix; blocks that hold none are never compared. What is left after the place
 of that word in a line, and the line's length, must still reach the share, or the
 pair is dropped before the sets are compared; so must all words close enough to
 it to share a run. No matching pair is lost.
+
+Some notices differ in a word or two, less than a match allows. Those have marks,
+one of which must stand in the block too.
 """
 
 from __future__ import annotations
@@ -47,6 +50,14 @@ NOTICES = {
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
+#: Words that tell a notice from others much like it: one entry of its marks has to stand in the block.
+MARKS = {
+    "gpl": ("gnu general", "the general", "gpl"),
+    "lgpl": ("lesser general", "library general", "lgpl"),
+    "cc-by-nc": ("nc",),
+    "cc-by-sa": ("sa",),
+}
+
 CONTAINED = 0.8
 
 #: Capitals to small letters, and what is neither a word character nor a line feed to a space.
@@ -97,7 +108,8 @@ def word_lines(docs: DataFrame, notices: dict[str, str]) -> DataFrame:
 class Notices:
     """The notices' words in global order, indexed by their prefixes."""
 
-    def __init__(self, notices: dict[str, str], lines: dict[str, int], contained: float):
+    def __init__(self, notices: dict[str, str], lines: dict[str, int], contained: float, marks: dict[str, tuple[str, ...]]):
+        self.marks = {label: [f" {m} ".encode() for m in own] for label, own in marks.items()}
         every = {w for text in notices.values() for w in text.split()}
         ranked = sorted(every, key=lambda w: (lines.get(w, 0), w))
         self.rank = {w.encode(): k for k, w in enumerate(ranked)}
@@ -112,6 +124,13 @@ class Notices:
             for place, word in enumerate(words[: len(words) - self.least[label] + 1]):
                 self.prefixes.setdefault(word, []).append((label, place))
 
+    def marked(self, label: str, block: list[bytes]) -> bool:
+        """Whether a block holds a mark of the notice, if that has any."""
+        if label not in self.marks:
+            return True
+        text = b" " + b" ".join(block) + b" "
+        return any(mark in text for mark in self.marks[label])
+
     def match(self, line: list[bytes]) -> dict[str, float]:
         """The notices that a line's words contain, and the share contained."""
         words = sorted({self.rank[w] for w in line if w in self.rank})
@@ -123,7 +142,7 @@ class Notices:
                 if label in found or len(words) < self.least[label] or most < self.least[label]:
                     continue
                 shared = len(set(own).intersection(words))
-                if shared >= self.least[label]:
+                if shared >= self.least[label] and self.marked(label, line):
                     found[label] = shared / len(own)
         return found
 
@@ -143,20 +162,25 @@ class Notices:
                     continue
                 for first in range(low, bisect_right(places, at)):
                     shared = len(set(own).intersection(words[first : bisect_left(places, places[first] + span)]))
-                    if shared >= least:
-                        found[label] = max(shared / len(own), found.get(label, 0.0))
+                    share = shared / len(own)
+                    if shared >= least and share > found.get(label, 0.0) and self.marked(label, text[places[first] : places[first] + span]):
+                        found[label] = share
         return found
 
 
 def scan(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, contained: float = CONTAINED
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    notices: dict[str, str] = NOTICES,
+    contained: float = CONTAINED,
+    marks: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """For each row: doc_id, n_words, places (phrase labels with their first words), matches (notice labels with shares).
 
-    Null counts as empty. Phrases and notices are given in small letters with single spaces.
+    Null counts as empty. Phrases, notices and marks are given in small letters with single spaces.
     """
     counted = word_lines(docs, notices).collect()  # at most one row for each word of the notices
-    index = Notices(notices, {r["word"]: r["lines"] for r in counted}, contained)
+    index = Notices(notices, {r["word"]: r["lines"] for r in counted}, contained, marks or {})
     names = ["doc_id", "n_words", "places", "matches"]
     place = pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))
     match = pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64())]))
@@ -185,7 +209,7 @@ def scan(
 def report(docs: DataFrame) -> DataFrame:
     """Labels of each document, from phrases alone and with the notices' added."""
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    found = scan(docs)
+    found = scan(docs, marks=MARKS)
     return found.select(
         "doc_id",
         "n_words",

@@ -206,3 +206,22 @@ def test_license_notices_over_several_lines(spark):
                 if share >= contained:
                     want[label] = share
             assert {m.label: m.share for m in row.matches} == want
+
+
+def test_license_notices_that_differ_in_a_word(spark):
+    # Notices put together for this test.
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the {}".format
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Licensed under\nCC BY-SA 4.0.": "cc-by,cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by,cc-by-nc,cc-by-sa",
+        free("program", "GNU General Public License"): "gpl",
+        free("library", "GNU General\nPublic License"): "gpl",
+        free("program", "GNU Lesser General Public License"): "lgpl",
+        free("library", "GNU Lesser\nGeneral Public License"): "lgpl",
+        free("library", "GNU Library General Public License"): "lgpl",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.labels for r in licenses.report(docs).orderBy("doc_id").collect()]
+    assert found == list(texts.values())
