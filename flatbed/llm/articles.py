@@ -8,7 +8,8 @@ of blocks with the highest total, found in one pass, is the page's content.
 The run is then made whole: it takes in all of the `article` or `main` element
 that it lies in, or else the blocks beside its own. Menus, forms, notices,
 reader comments and the like, known by element, role or class, and links, score
-nothing and are left out wherever they stand.
+nothing and are left out wherever they stand. A role or class does not count on an
+element around the page's content, where it only describes the layout.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ ASIDE_NAMES = {
     "share", "sharing", "social", "related", "recommended", "newsletter", "subscribe", "signup", "login", "search", "widget",
 }
 
+#: Those of them that mark what readers wrote.
+COMMENT_NAMES = {"comment", "comments", "commentlist", "respond", "replies", "disqus"}
+
+#: Words that may stand beside them in one class, id or role, as in `site-footer`; with any other, as in `has-sidebar`, it marks nothing.
+BESIDE_NAMES = {
+    "site", "page", "main", "global", "mobile", "primary", "secondary", "left", "right", "top", "bottom", "area", "bar", "block",
+    "body", "box", "button", "buttons", "container", "form", "inner", "item", "items", "link", "links", "list", "post", "posts",
+    "section", "text", "wrap", "wrapper",
+}
+
 #: Elements that start and end a block of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
@@ -81,17 +92,59 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _named_aside(attributes: str, within: bool) -> bool:
-    if not attributes:
-        return False
-    names = {n for groups in NAMES.findall(attributes) for n in re.split(r"[^a-z]+", "".join(groups).lower())}
-    return bool(names & ASIDE_NAMES) or "header" in names and not within
+def _aside_names(attributes: str, within: bool) -> set[str]:
+    """The words by which an element's classes, id and role mark it as no part of an article."""
+    found: set[str] = set()
+    for groups in NAMES.findall(attributes):
+        for name in "".join(groups).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1} - BESIDE_NAMES
+            if words <= ASIDE_NAMES or words == {"header"} and not within:
+                found |= words
+    return found
+
+
+def _leave_out(blocks: list[Block], names: list[str], marked: dict[int, set[str]]) -> None:
+    """Marks the blocks in `marked` elements as unwanted, but for elements around the page's content.
+
+    Content is `main`, and the longest `article` unless more words stand outside
+    all marked elements. Without either, the longest marked element counts as
+    content if it holds over twice the words that would be left without it.
+    """
+    comments = {n for n, own in marked.items() if own & COMMENT_NAMES}
+    counts = [max(0, len(b.text().split()) - b.linked) if b.wanted else 0 for b in blocks]
+    if not any(c for b, c in zip(blocks, counts, strict=True) if comments.isdisjoint(b.inside)):
+        comments = set()
+    words: Counter[int] = Counter()
+    for block, count in zip(blocks, counts, strict=True):
+        if count and comments.isdisjoint(block.inside):
+            words.update(dict.fromkeys(block.inside, count))
+
+    def rest() -> int:
+        return sum(c for b, c in zip(blocks, counts, strict=True) if unwanted.isdisjoint(b.inside))
+
+    unwanted = set(marked)
+    content = {n for n in words if names[n] == "main"}
+    longest = max((n for n in words if names[n] == "article"), key=lambda n: (words[n], -n), default=None)
+    if longest is not None and words[longest] > rest():
+        content.add(longest)
+    for block in blocks if content else ():
+        for k, n in enumerate(block.inside):
+            if n in content:
+                unwanted.difference_update(block.inside[:k])
+    while longest is None and not content and unwanted:
+        largest = max(unwanted, key=lambda n: (words[n], -n))
+        if words[largest] <= 2 * rest():
+            break
+        unwanted.remove(largest)
+    for block in blocks:
+        block.wanted = block.wanted and unwanted.isdisjoint(block.inside)
 
 
 def read_blocks(page: str) -> tuple[list[Block], list[str]]:
     """Blocks of a page in order, and the name of every element around them by number."""
     names: list[str] = []
     around: list[tuple[int, str, bool]] = []
+    marked: dict[int, set[str]] = {}
     now = Block((), True)
     blocks = [now]
     at, links = 0, 0
@@ -132,7 +185,8 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             within = any(n in CONTENT for _, n, _ in around)
             wanted = not around or around[-1][2]
             aside = name in ASIDE or name == "header" and not within
-            aside = aside or name not in {"body", "html", *CONTENT} and _named_aside(attributes, within)
+            if attributes and not aside and name not in {"body", "html", *CONTENT} and (own := _aside_names(attributes, within)):
+                marked[len(names)] = own
             around.append((len(names), name, wanted and not aside))
             names.append(name)
         if name in BLOCKS or name in ASIDE:
@@ -145,7 +199,10 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
                 break
     if at < len(page):
         now.parts.append(html.unescape(page[at:]))
-    return [b for b in blocks if b.parts], names
+    blocks = [b for b in blocks if b.parts]
+    if marked:
+        _leave_out(blocks, names, marked)
+    return blocks, names
 
 
 @dataclass

@@ -36,6 +36,17 @@ def test_content_without_an_element_of_its_own():
     assert text.startswith("The title\nFirst") and text.endswith("End.")
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "elementor-widget", "widget", "search", "sidebar-right", "header"])
+@pytest.mark.parametrize("bare", [False, True])
+def test_names_of_elements_around_the_content(names, bare):
+    page = re.sub("</?(article|main)>", "", PAGE.replace(' title="a > b"', "")) if bare else PAGE
+    start, end = ("<h1>" if bare else "<article"), "<section"
+    wrapped = page.replace(start, f'<div class="{names}">{start}').replace(end, f"</div>{end}")
+    text = articles.main_text(wrapped, articles.Weights())
+    assert text.startswith("The title\nFirst") and text.endswith("End.")
+    assert text == articles.main_text(page, articles.Weights())
+
+
 @pytest.mark.parametrize("page", ["", " ", "<p>", "<", "<!--", "<script>", "</p></div>", "<a <b> 'x", "<p title='"])
 def test_broken_pages(page):
     assert articles.main_text(page, articles.Weights()) in ("", "<", "'x", "<p title='")
