@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatbed.llm.components import components
-from flatbed.llm.frames import map_slices, saved
+from flatbed.llm.frames import keyed, map_slices, saved
 from flatbed.llm.words import mix, run_hashes, split_words
 
 #: Places of a signature; a prime, so that any stride visits all of them.
@@ -39,8 +39,6 @@ MISSED = 1e-4
 PART_SHINGLES = 1_000_000
 PART_DOCUMENTS = 2_000
 
-LAST = (1 << 63) - 1
-
 
 def band_rows(percent: int) -> int:
     """The longest bands that miss few enough pairs at the threshold."""
@@ -157,9 +155,16 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     least `percent` hundredths of what both hold. `component_id` is the
     smallest doc_id that links reach. Texts are compared in small letters (A to
     Z); null or without words, they are linked with nothing. Rows of one doc_id
-    count as one document; rows without one share the largest.
+    count as one document; each row without one is a document after all others.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
+    rows, last = keyed(docs)
+    known = lambda name: F.when(F.col(name) <= last, F.col(name))
+    found = _compare(rows.select("doc", "row.text"), shingle, percent)
+    return found.select(known("doc").alias("doc_id"), "n_shingles", known("component").alias("component_id"))
+
+
+def _compare(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """For each row of doc and text: doc, n_shingles, component (the smallest doc that links reach)."""
     described = saved(_describe(rows, shingle, percent), "signatures")
     sets = described.where("n_shingles > 0").groupBy("set_a", "set_b")
     sets = saved(sets.agg(F.min("doc").alias("first"), F.first("n_shingles").alias("size"), F.min("bands").alias("bands")), "sets")
@@ -196,16 +201,15 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
     linked = rows.join(member, "doc").groupBy("group", "low", "high").applyInArrow(link, "node long, other long")
     linked = components(linked)
-    result = (
+    return (
         described.join(sets.select("set_a", "set_b", "first"), ["set_a", "set_b"], "left")
         .join(linked.withColumnRenamed("node", "first"), "first", "left")
-        .withColumn("component", F.coalesce("component", "first", "doc"))
+        .select("doc", "n_shingles", F.coalesce("component", "first", "doc").alias("component"))
     )
-    known = lambda name: F.when(F.col(name) != LAST, F.col(name))
-    return result.select(known("doc").alias("doc_id"), "n_shingles", known("component").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The documents with the smallest doc_id of their near copies, with the columns they came with."""
-    dropped = near_copies(docs, shingle, percent).where("doc_id != component_id or component_id is null and doc_id is not null")
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows, _ = keyed(docs)
+    dropped = _compare(rows.select("doc", "row.text"), shingle, percent).where("doc != component")
+    return rows.join(dropped.select("doc").distinct(), "doc", "left_anti").select("row.*")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatbed.llm.frames import map_slices, saved
+from flatbed.llm.frames import keyed, map_slices, saved
 from flatbed.llm.words import Words, mix, split_words
 
 #: Difference covers by period.
@@ -39,7 +39,6 @@ BUCKET_BYTES = 16 << 20
 GROUP_BYTES = 8 << 20
 
 PACKED = "bucket long, docs binary, keys binary"
-LAST = (1 << 63) - 1
 
 
 def period_of(window: int) -> int:
@@ -163,12 +162,10 @@ def repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Other columns stay as they are. What is left keeps its white space, with a line feed where words went; a
     text that loses nothing stays as it is. Null counts as empty. Rows of one
-    doc_id count as one document; rows without one come after all others.
+    doc_id count as one document; each row without one is a document after all others.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "repeats")]
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*others).alias("row")
-    )
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "repeats")]
+    rows = keyed(docs)[0].select("doc", F.coalesce("row.text", F.lit("")).alias("text"), F.struct(*others).alias("row"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     groups, period = group_count(size), period_of(window)
     width = window - period + 1

@@ -105,6 +105,18 @@ def test_words_with_similar_hashes_stay(spark):
     assert {r.doc_id: (r.text, r.repeats.n_removed) for r in found} == {key: (word, 0) for key, word in rows}
 
 
+def test_rows_without_ids_are_documents_of_their_own(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, first), (2, second), (None, first + " end"), (None, second + " end"), (None, third), (None, third + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = near_copies.near_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 1), (0, 2), (1, 1), (2, 2)]
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in near_copies.keep_first(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, first), (2, second), (None, third)]
+    left = repeats.repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.repeats.n_removed) for r in left) == [(0, 0), (0, 60), (0, 60), (0, 60), (1, 0), (2, 0)]
+
+
 def test_covers_hold_every_difference():
     for period, cover in repeats.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
