@@ -9,11 +9,14 @@ from flatbed.llm import (
     articles,
     byte_pairs,
     exact_copies,
+    importance,
     licenses,
+    merkle,
     near_copies,
     packing,
     quality,
     repeats,
+    secrets,
     token_counts,
     url_rules,
 )
@@ -104,3 +107,47 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is blocked or allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge(read_table(spark, data_dir, "pages"), rules).drop("url")
+
+
+#: Capital letters of ASCII and their small ones.
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+#: One document in so many is checked with its capitals gone, to see that the manifest notices.
+TAMPERED = 5
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle tree over all documents: each one's witness, and whether the document still leads to the root."""
+    docs = documents(spark, data_dir)
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.leaf_digest(*others, F.col("text"))
+    changed = merkle.leaf_digest(*others, F.translate("text", CAPITALS, SMALL))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % TAMPERED == 0
+    found = merkle.witnesses(docs, leaf, tampered=F.when(tampered, changed))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.witness_digest(F.col("witness")).alias("proof_sha256"),
+        merkle.fold(F.coalesce("tampered", "leaf"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten in a hundred documents, drawn so that their words are spread like those of the benchmark."""
+    found = importance.resample(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), percent=10)
+    return found.drop("n_words")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, in plain sight or encoded."""
+    found = secrets.scan(documents(spark, data_dir))
+    plain = F.filter("secrets", lambda s: s["layers"] == "")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spell = lambda spans: F.array_join(
+        F.array_distinct(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))), ","
+    )
+    return found.select(
+        "doc_id", *map(count, secrets.KINDS), F.sha2(spell(plain), 256).alias("base_sha256"), spell(F.col("secrets")).alias("spans")
+    )

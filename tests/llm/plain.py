@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,3 +79,49 @@ def phrase_places(text: str | None, phrases: dict) -> tuple:
         if words[i : i + len(phrase.split())] == phrase.split()
     ]
     return len(words), sorted(places)
+
+
+def joined_digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_digest(*values) -> str:
+    return joined_digest(*["-" if v is None else f"{len(str(v).encode())}:{v}" for v in values])
+
+
+def tree(leaves: list[str]) -> tuple[str, list[list[tuple[list[str], int]]]]:
+    """The root over leaves, sixteen to a node, and for each leaf the runs it goes through and its places there."""
+    paths: list[list] = [[] for _ in leaves]
+    below = [[k] for k in range(len(leaves))]
+    while len(leaves) > 1:
+        runs = [range(k, min(k + 16, len(leaves))) for k in range(0, len(leaves), 16)]
+        for run in runs:
+            for k in run:
+                for leaf in below[k]:
+                    paths[leaf].append(([leaves[j] for j in run], k - run[0]))
+        below = [[leaf for k in run for leaf in below[k]] for run in runs]
+        leaves = [joined_digest(*[leaves[k] for k in run]) for run in runs]
+    return leaves[0], paths
+
+
+def manifest(rows: list[tuple]) -> list[tuple]:
+    """For rows (doc_id, source, lang, n_chars, text): what a manifest over them says, sorted."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[1]].append((leaf_digest(*row), row))
+    names = sorted(groups, key=lambda n: (n is not None, (n or "").encode()))
+    for own in groups.values():
+        own.sort(key=lambda x: (x[1][0] is not None, x[1][0] or 0, x[0]))
+    trees = [tree([leaf for leaf, _ in groups[n]]) for n in names]
+    root, crown = tree([t[0] for t in trees])
+    found = []
+    for name, (subroot, paths), upper in zip(names, trees, crown, strict=True):
+        for (leaf, row), path in zip(groups[name], paths, strict=True):
+            proof = joined_digest(*[d for run, k in path + upper for j, d in enumerate(run) if j != k])
+            node = leaf
+            if row[0] is not None and zlib.crc32(str(row[0]).encode()) % 5 == 0:
+                node = leaf_digest(*row[:4], None if row[4] is None else lower(row[4]))
+            for run, k in path + upper:
+                node = joined_digest(*run[:k], node, *run[k + 1 :])
+            found.append((row[0] or 0, leaf, subroot, root, proof, node, node == root))
+    return sorted(found)
