@@ -16,6 +16,7 @@ import base64
 import hashlib
 import json
 import os
+import re
 from functools import cached_property
 
 import numpy as np
@@ -26,6 +27,10 @@ from flatbed.llm.frames import broadcast_file
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as that pattern sees it, in runs so long that matching them would exhaust tiktoken's stack.
+LONG_SPACE = 100_000
+_LONG_SPACES = re.compile(rf"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{{{LONG_SPACE},}}")
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable stand-in characters of byte-level vocabularies, and the byte each stands for."""
@@ -79,6 +84,7 @@ class Encoder:
             import tiktoken
 
             self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def library(self):
@@ -91,10 +97,23 @@ class Encoder:
 
         return Tokenizer.from_buffer(self.data)
 
+    def by_ranks(self, text: str) -> list[int]:
+        """Ids under a rank table.
+
+        White space is split before its last character if a word follows, so
+        very long runs can be cut out and merged on their own.
+        """
+        ids, at = [], 0
+        for run in _LONG_SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
+            ids += self.fast.encode_ordinary(text[at : run.start()])
+            at = run.end() - (run.end() < len(text))
+            ids += self.unsplit.encode_ordinary(text[run.start() : at])
+        return ids + self.fast.encode_ordinary(text[at:])
+
     def packed(self, text: str) -> bytes:
         """Token ids of one text as little-endian unsigned 32-bit integers."""
         if self.ranks is not None and not any(t in text for t in self.added):
-            return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
+            return np.array(self.by_ranks(text), "<u4").tobytes()
         if self.kind == ".model":
             return np.array(self.library.encode(text, num_threads=1), "<u4").tobytes()
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

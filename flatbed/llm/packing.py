@@ -5,7 +5,8 @@ longer than a sequence into whole sequences, with what is left over as the
 first piece. `pack_pieces` then places the pieces by the sum-of-squares rule:
 each goes where the squared numbers of unfinished sequences with equal free
 space add up to the least, which keeps free spaces of all sizes in supply. It
-meets the pieces from the longest to the shortest.
+meets the pieces from the longest to the shortest, and starts a sequence only
+for a piece that fits nowhere else.
 
 Placing needs only lengths, so no token travels for it. Groups of at most
 `GROUP` pieces are packed apart from each other; each leaves a few unfinished
@@ -78,7 +79,7 @@ def sum_of_squares(lengths: Iterable[int], capacity: int) -> tuple[np.ndarray, n
             grows = np.where(here > 0, 2 * (free[: capacity - length] - here) + 2, never)
             grows[0] -= here[0] > 0
             best = int(grows.argmin())
-            if grows[best] <= 2 * free[capacity - length] + 1:
+            if here[best] > 0:
                 space = length + best
         if space == capacity:
             at = opened
