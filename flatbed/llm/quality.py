@@ -158,5 +158,7 @@ def report(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The documents that no rule rejects, with the columns they came with."""
-    return judge(saved(measure(docs, tokenizer), "measured")).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that no rule rejects, with the columns they came with, whatever their names."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    kept = judge(saved(measure(docs.select("text", "lang", others), tokenizer), "measured")).where("kept")
+    return kept.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

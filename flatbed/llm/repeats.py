@@ -215,15 +215,18 @@ def repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """The documents without what earlier ones hold too, with the columns they came with.
+    """The documents without what earlier ones hold too, with the columns they came with, whatever their names.
 
     Those of which nothing is left go; `n_chars` follows the text.
     """
-    left = repeats(docs, window).where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
-    if "n_chars" in docs.columns:
-        changed = F.when(F.col("repeats.n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-        left = left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return left.select(*[F.col(f"`{c}`") for c in docs.columns])
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    left = repeats(docs.select("doc_id", "text", others), window)
+    left = left.where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
+    columns = {c: F.col(f"others.`{c}`") for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        changed = F.when(F.col("repeats.n_removed") > 0, F.char_length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = changed.cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def _pack_schema() -> pa.Schema:

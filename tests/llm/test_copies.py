@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 
+import corpus_pipeline
 import numpy as np
 import plain
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flatbed.llm import exact_copies, jobs, near_copies, repeats
 from flatbed.llm.words import split_words
@@ -47,14 +49,26 @@ def test_exact_copies_without_ids(spark):
 def test_trie_gives_up_subtrees_without_losing_copies():
     keys = [bytes([97 + k % 5]) * (1 + k % 17) + b"tail" for k in range(400)]
     trie, found = exact_copies.Trie(most=60), {}
-    left = [row for k, key in enumerate(keys) for row in trie.insert(key, k, 1)]
+    left = [row for k, key in enumerate(keys) for row in trie.insert(key, k, 1, 1)]
     assert left
-    for key, owner, copies in [*left, *trie.root.terminals()]:
+    for key, owner, copies, _ in [*left, *trie.root.terminals()]:
         before = found.get(key, (0, 0))
         found[key] = max(before[0], owner), before[1] + copies
     assert found == {key: (max(k for k, x in enumerate(keys) if x == key), keys.count(key)) for key in keys}
 
 
+def test_trie_over_sorted_texts_keeps_one_path():
+    keys = sorted(b"".join(bytes([97 + (k >> s) % 3]) for s in range(k % 9)) for k in range(500))
+    trie, found, most = exact_copies.Trie(most=1 << 62), [], 0
+    for k, key in enumerate(keys):
+        found += trie.finish(key)
+        found += trie.insert(key, k, 1, 1)
+        most = max(most, sum(1 for _ in trie.root.terminals()))
+    found += trie.root.terminals()
+    assert most <= 10
+    assert sorted(found) == [(key, max(k for k, x in enumerate(keys) if x == key), keys.count(key), 1) for key in sorted(set(keys))]
+
+
 def test_near_copies(spark, documents):
     docs, folder = documents
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jobs.near_copy_groups(spark, folder).collect()}
@@ -128,7 +142,20 @@ def test_no_documents(no_docs):
     assert repeats.repeats(no_docs).collect() == []
 
 
-def test_filters_keep_columns(odd_docs):
-    for kept in (exact_copies.keep_owners(odd_docs), near_copies.keep_first(odd_docs), repeats.cut_repeats(odd_docs)):
-        assert kept.columns == odd_docs.columns
-        assert 0 < kept.count() < odd_docs.count()
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a", 5), (1, "a", 6), (1, "b", 7), (None, "c", 8), (None, "c", 9), (0, "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra long").repartition(3)
+    kept = exact_copies.keep_owners(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "c"), (1, "a"), (1, "b")]
+
+
+def test_stages_keep_columns_of_any_name(spark, odd_docs):
+    names = ["kept", "measured", "usual_chars", "text_sha256", "keep_id", "repeats", "digest", "row", "others", "band", "doc", "a b.c"]
+    for name in names:
+        odd_docs = odd_docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, odd_docs, "")
+        assert left.columns == odd_docs.columns
+        rows = left.collect()
+        assert 0 < len(rows) < odd_docs.count()
+        assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
