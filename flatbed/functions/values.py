@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 from flatbed.sources.schema import MONEY, MONEY_TYPE, RATE, RATE_TYPE
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
+#: A whole number as JSON writes it, and nothing after it.
+WHOLE_NUMBER = r"^(0|-?[1-9][0-9]*)\z"
+#: Text that names a day; a time alone would be read as one of today.
+DATED = r"^\s*[+-]?\d{4,}-\d"
 
 
 def integer_flag(c: Column, source: T.DataType) -> Column:
@@ -91,5 +94,5 @@ def pick_by_code(code: Column, cases: dict[str, Column]) -> Column:
 
 
 def as_instant(text: Column) -> Column:
-    """ISO-8601 text with 'Z' or an offset as a timestamp; NULL when unreadable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text with 'Z' or an offset as a timestamp; NULL when unreadable or without a date."""
+    return F.when(F.regexp_like(text, F.lit(DATED)), text.try_cast("timestamp"))

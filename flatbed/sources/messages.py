@@ -8,11 +8,13 @@ a micro-batch of a stream.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatbed.sources.schema import ORDER_DOCUMENT
+from flatbed.sources.schema import ANY, ORDER_DOCUMENT
 
 CORRUPT = "_corrupt_record"
 
@@ -75,44 +77,111 @@ def parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def text_fields(schema: T.DataType) -> set[str]:
-    """Names that stand for text wherever the schema has them."""
-    texts: set[str] = set()
-    others: set[str] = set()
+#: A key ahead of what a text or whole-number field of the parse cannot take as it stands: an object, an array,
+#: or a number that is not written as a short whole one.
+UNUSUAL = r'"([\w\\]+)"\s*:\s*(?:[\[{]|-?\d+[.eE]|-?\d{19}|-0)'
+
+NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+@dataclass(frozen=True)
+class FieldNames:
+    """Names of a schema's text fields, arrays of text, and whole-number fields."""
+
+    texts: frozenset[str]
+    text_arrays: frozenset[str]
+    wholes: frozenset[str]
+
+    @classmethod
+    def of(cls, schema: T.StructType) -> FieldNames:
+        found: dict[type, set[str]] = {T.StringType: set(), T.ArrayType: set(), T.LongType: set()}
+
+        def walk(dtype: T.DataType) -> None:
+            for f in dtype.fields if isinstance(dtype, T.StructType) else ():
+                inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else None
+                if inner is None or isinstance(inner, T.StringType) and f.metadata.get("kind") != ANY:
+                    found.setdefault(type(f.dataType), set()).add(f.name)
+                walk(inner or f.dataType)
 
-    def walk(dtype: T.DataType) -> None:
-        if isinstance(dtype, T.ArrayType):
-            walk(dtype.elementType)
-        elif isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                (texts if isinstance(f.dataType, T.StringType) else others).add(f.name)
-                walk(f.dataType)
+        walk(schema)
+        return cls(*(frozenset(found[t]) for t in (T.StringType, T.ArrayType, T.LongType)))
 
-    walk(schema)
-    return texts - others
 
+def is_unusual(text: Column, names: FieldNames) -> Column:
+    """Whether a text or whole-number field may hold what the parse would not keep as sent.
+
+    Looks at names only, wherever they stand, so that usual documents need one
+    pass of a pattern.  A quoted name before a colon can only be a key: inside
+    JSON text, quotes are escaped.  Keys with escapes in them count as unusual.
+    """
+    keys = F.regexp_extract_all(text, F.lit(UNUSUAL), F.lit(1))
+    unusual = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in sorted(names.texts | names.wholes)]))
+    unusual |= F.contains(F.array_join(keys, ","), F.lit("\\"))
+    return unusual | text_array_with(text, names, r"[^\"\s\]]")
+
+
+def text_array_with(text: Column, names: FieldNames, first: str) -> Column:
+    """Whether an array of text has an element that starts like ``first``, a pattern."""
+    arrays = "|".join(sorted(names.text_arrays)) or "(?!)"
+    scalar = rf"(?:{STRING}|true|false|null|{NUMBER})"
+    return F.regexp_like(text, F.lit(rf'"(?:{arrays})"\s*:\s*\[(?:\s*{scalar}\s*,)*?\s*{first}'))
 
-def nested_text(text: Column, schema: T.StructType) -> Column:
-    """Whether a text field holds an object or array, which the parser would keep as text.
 
-    A quoted name before a colon can only be a key: inside JSON text, quotes
-    are escaped.
+def exact_numbers(text: Column, names: FieldNames) -> Column:
+    """The document with the numbers of text fields in quotes, so that `1.10` stays `1.10`.
+
+    A whole-number field loses a fraction of zeros; one with any other fraction,
+    an exponent or too many digits holds a number, but no whole one, and becomes NULL.
+    """
+    texts, wholes, arrays = ("|".join(sorted(n)) or "(?!)" for n in (names.texts, names.wholes, names.text_arrays))
+    for pattern, replacement in (
+        (rf'("(?:{texts})"\s*:\s*)({NUMBER})', '$1"$2"'),
+        (rf'(\G(?!\A)\s*,|"(?:{arrays})"\s*:\s*\[)((?:\s*(?:{STRING}|true|false|null)\s*,)*+\s*)({NUMBER})', '$1$2"$3"'),
+        (rf'("(?:{wholes})"\s*:\s*-?\d+)\.0+(?![\deE])', "$1"),
+        (rf'("(?:{wholes})"\s*:\s*)(?:-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-?\d{{19,}})', "$1null"),
+    ):
+        text = F.regexp_replace(text, F.lit(pattern), F.lit(replacement))
+    return text
+
+
+def kinds_schema(dtype: T.DataType) -> T.DataType | None:
+    """The text fields of a schema as variants, which keep their JSON kind; None without any."""
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.ArrayType):
+        inner = kinds_schema(dtype.elementType)
+        return inner and T.ArrayType(inner)
+    if isinstance(dtype, T.StructType):
+        fields = [(f.name, kinds_schema(f.dataType)) for f in dtype.fields if f.metadata.get("kind") != ANY]
+        return T.StructType([T.StructField(n, t) for n, t in fields if t]) if any(t for _, t in fields) else None
+    return None
+
+
+def holds_nested(known: Column, names: FieldNames) -> Column:
+    """Whether any text field holds an object or array, in a document read by ``kinds_schema``.
+
+    Written anew, such a document has no fields but the schema's, so that the
+    name ahead of an object or array tells enough.
     """
-    nested = F.regexp_extract_all(text, F.lit(r'"(\w+)"\s*:\s*[\[{]'), F.lit(1))
-    return F.arrays_overlap(nested, F.array(*[F.lit(n) for n in sorted(text_fields(schema))]))
+    text = F.to_json(known)
+    keys = F.regexp_extract_all(text, F.lit(r'"(\w+)":[\[{]'), F.lit(1))
+    nested = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in sorted(names.texts)]))
+    return F.coalesce(nested | text_array_with(text, names, r"[\[{]"), F.lit(False))
 
 
-def reject_reason(raw: Column, text: Column, parsed: Column, order_id: Column, schema: T.StructType) -> Column:
+def reject_reason(raw: Column, text: Column, parsed: Column, order_id: Column, nested: Column) -> Column:
     """Why a record cannot be loaded, or NULL for a good record.
 
     The first matching reason wins: EMPTY (no value, or only white space),
-    MALFORMED (not UTF-8, not one JSON object, or a field of the wrong kind),
+    MALFORMED (not UTF-8, not one JSON object, or a field of the wrong kind;
+    ``nested`` tells of text fields that hold an object or array),
     NO_ORDER_ID (no order, or an order id that is not a non-empty text).
     """
     return (
         F.when(raw.isNull(), F.lit(EMPTY))
         .when(text.isNotNull() & F.regexp_like(text, F.lit(r"^\s*$")), F.lit(EMPTY))
-        .when(text.isNull() | ~is_one(parsed) | nested_text(text, schema), F.lit(MALFORMED))
+        .when(text.isNull() | ~is_one(parsed) | nested, F.lit(MALFORMED))
         .when(order_id.isNull() | (F.length(order_id) < 1), F.lit(NO_ORDER_ID))
     )
 
@@ -167,18 +236,31 @@ def classify(
         narrow = spread_for_parsing(narrow)
     raw = F.col("raw_value")
     text = raw if is_text else utf8_text(raw)
-    staged = narrow.select("*", text.alias("value")).withColumn("_parsed", parse_one(F.col("value"), parse_schema(schema)))
-    parsed = F.col("_parsed")
+    names = FieldNames.of(schema)
+    staged = narrow.select("*", text.alias("value")).withColumn("_unusual", F.coalesce(is_unusual(F.col("value"), names), F.lit(False)))
+    unusual, value = F.col("_unusual"), F.col("value")
+    exact = F.when(unusual, exact_numbers(value, names)).otherwise(value)
+    kinds = kinds_schema(schema)
+    staged = staged.withColumns(
+        {
+            "_parsed": parse_one(exact, parse_schema(schema)),
+            # Only unusual documents are read a second time, for the kind of each text field.
+            "_kinds": F.when(unusual, parse_one(value, kinds)["value"]),
+        }
+    )
+    parsed, sent = F.col("_parsed"), F.col("_kinds")
     order = parsed["value"]["order"]
     id_text = F.try_variant_get(order["id"], "$", "string")
-    order_id = F.when(F.schema_of_variant(order["id"]) == "STRING", id_text)
+    id_sent = F.when(unusual, sent["order"]["id"]).otherwise(order["id"])
+    order_id = F.when(F.schema_of_variant(id_sent) == "STRING", id_text)
+    nested = F.when(unusual, holds_nested(sent, names)).otherwise(False)
     parts = {f.name: parsed["value"][f.name] for f in schema.fields}
     parts["order"] = order.withField("id", id_text)
     return staged.select(
-        *[c for c in staged.columns if c != "_parsed"],
+        *[c for c in staged.columns if c not in ("_unusual", "_parsed", "_kinds")],
         F.struct(*[c.alias(n) for n, c in parts.items()]).alias("doc"),
         order_id.alias("order_id"),
-        reject_reason(F.col("raw_value"), F.col("value"), parsed, order_id, schema).alias("reason"),
+        reject_reason(F.col("raw_value"), F.col("value"), parsed, order_id, nested).alias("reason"),
     )
 
 

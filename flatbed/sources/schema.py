@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 MONEY = "money"
 RATE = "rate"
+#: An array whose elements may be of any kind; they are kept as JSON text.
+ANY = "any"
 
 MONEY_TYPE = T.DecimalType(17, 2)
 RATE_TYPE = T.DecimalType(17, 6)
@@ -239,7 +241,7 @@ ORDER = _struct(
         T.StructField("paymentMethods", _array(PAYMENT)),
         T.StructField("customAttributes", ATTRIBUTES),
         # Only the kind of fraud details is checked; their elements are kept as JSON text.
-        T.StructField("fraudDetails", _array(T.StringType())),
+        T.StructField("fraudDetails", _array(T.StringType()), metadata={"kind": ANY}),
         T.StructField("searchableFields", _array(T.StringType())),
         T.StructField("lineItemRelationships", _array(LINE_RELATIONSHIP)),
         T.StructField("relatedOrders", _array(RELATED_ORDER)),
