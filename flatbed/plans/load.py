@@ -5,21 +5,27 @@ success ledger (the commit marker: a batch without a ledger is incomplete),
 then one audit append.  Every output is a Parquet folder partitioned by
 ``batch``; a batch writes only its own ``batch=N`` folder, so a replay
 of batch N replaces what N wrote before and never touches other batches.
+
+Where records carry their topic, dead letters and ledger keep it beside the
+partition and offset, which only together identify a record.
 """
 
 from __future__ import annotations
 
 import threading
 import traceback
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatbed.plans.isolate import failing_records, mark_failed
 from flatbed.plans.mapping import Mapping
 from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, missing_paths, read_paths
 from flatbed.sources.messages import classify, good_documents, select_where
@@ -37,6 +43,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("STATUS", T.StringType()),
         T.StructField("ROW_COUNT", T.LongType()),
         T.StructField("ERROR", T.StringType()),
+        T.StructField("FINGERPRINT", T.StringType()),
     ]
 )
 
@@ -46,6 +53,11 @@ PARALLEL_WRITES = 4
 OK = "OK"
 ERROR = "ERROR"
 SKIPPED = "SKIPPED"
+#: A failed attempt after which the records that caused it were set aside.
+ISOLATED = "ISOLATED"
+
+#: Scratch copies of tables, written in search of records that fail.
+ATTEMPTS = "_attempts"
 
 
 @dataclass
@@ -55,6 +67,11 @@ class AuditRow:
     status: str
     rows: int | None
     error: str | None = None
+    fingerprint: str | None = None
+
+
+def topic_column(classified: DataFrame) -> list[Column]:
+    return [F.col("topic").alias("TOPIC")] if "topic" in classified.columns else []
 
 
 def dead_letters(classified: DataFrame) -> DataFrame:
@@ -68,6 +85,7 @@ def dead_letters(classified: DataFrame) -> DataFrame:
             F.col("offset").alias("MSG_OFFSET"),
             F.col("value").alias("MSG_VALUE"),
             F.col("reason").alias("REASON"),
+            *topic_column(classified),
         ],
     )
 
@@ -81,6 +99,7 @@ def success_ledger(classified: DataFrame) -> DataFrame:
             F.col("order_id").alias("ORDER_ID"),
             F.col("partition").alias("MSG_PARTITION"),
             F.col("offset").alias("MSG_OFFSET"),
+            *topic_column(classified),
         ],
     )
 
@@ -95,14 +114,31 @@ def raw_archive(classified: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None) -> int:
-    """Write a frame and return the number of rows written.
+def row_digest(columns: list[str]) -> Column:
+    """A hash of a row; NULLs count by their column, so they differ from empty text and do not move."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
 
-    The count is observed while writing, not by reading the output again.
-    """
+
+@dataclass
+class Written:
+    """What a write has put down: its rows, and a fingerprint that neither their order nor their files change."""
+
+    rows: int
+    fingerprint: str
+
+
+def write_measured(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None) -> Written:
+    """Write a frame; rows and fingerprint are observed while writing, not by reading the output again."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**(options or {})).mode(mode).save(path)
-    return int(obs.get["rows"])
+    total = F.sum(row_digest(df.columns).cast("decimal(20,0)"))
+    seen = df.observe(obs, F.count(F.lit(1)).alias("rows"), total.cast("string").alias("fingerprint"))
+    seen.write.format(fmt).options(**(options or {})).mode(mode).save(path)
+    return Written(int(obs.get["rows"]), obs.get["fingerprint"] or "0")
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", options: dict | None = None) -> int:
+    """Write a frame and return the number of rows written."""
+    return write_measured(df, path, mode, fmt, options).rows
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
@@ -152,6 +188,9 @@ def load_batch(
     classified: DataFrame | None = None,
     spread: bool = False,
     parallel_writes: int = PARALLEL_WRITES,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    isolated: list[Row] | None = None,
+    earlier: Sequence[AuditRow] = (),
     **table_options,
 ) -> list[AuditRow]:
     """Load one batch of bus records into the order tables under ``out_dir``.
@@ -161,8 +200,13 @@ def load_batch(
     ``raise`` records the failure in the audit and raises, so that a stream
     replays the batch; ``dead_letter`` empties the outputs the batch had
     written, diverts all its records to the dead letters (good ones with
-    reason ``BATCH_FAILED``), and audits what is then on disk.  ``after_write``
-    is called with (batch_id, output name) after each output is written.
+    reason ``BATCH_FAILED``), and audits what is then on disk; ``isolate``
+    finds the records that no order table loads even alone, sends only them to
+    the dead letters (``LOAD_FAILED``) and loads the rest.  Their places are
+    added to ``isolated``, and the audit keeps the error of each failed attempt,
+    as it does the rows of ``earlier``.  ``after_write`` is called with
+    (batch_id, output name) after each output is written; ``prepare`` is a step
+    of the caller's own over the good documents behind each order table.
 
     The order tables are independent, so up to ``parallel_writes`` of them
     are written at once as concurrent Spark jobs, which keeps the cluster
@@ -181,7 +225,9 @@ def load_batch(
         def good_for(name: str) -> DataFrame:
             # Each table reads only the leaf columns it uses from the staged copy.
             wanted = ["partition", "offset", "reason", "topicName", *read_paths(SPECS[name], mapping.get(name, ()), schema)]
-            return staged_good(spark.read.schema(keep_paths(data.schema, wanted)).parquet(staged_path))
+            wanted += ["topic"] if "topic" in data.columns else []
+            columns = data.schema if prepare else keep_paths(data.schema, wanted)
+            return staged_good(spark.read.schema(columns).parquet(staged_path))
     else:
         data = classified
         good = good_documents(classified)
@@ -190,7 +236,12 @@ def load_batch(
         def good_for(name: str) -> DataFrame:
             return good
 
-    audit: list[AuditRow] = []
+    def table(name: str, where: Column | None = None) -> DataFrame:
+        good = good_for(name) if where is None else good_for(name).where(where)
+        good = prepare(good) if prepare else good
+        return build_table(good, SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
+
+    audit: list[AuditRow] = [*earlier]
     schemas: dict[str, T.StructType] = {}
     lock = threading.Lock()
     outputs = (DEAD_LETTER, *tables, SUCCESS_LEDGER)
@@ -198,9 +249,9 @@ def load_batch(
     def written(name: str, df: DataFrame) -> None:
         with lock:
             schemas[name] = df.schema
-        rows = write_table(df, f"{out_dir}/{name}/{part}", mode)
+        put = write_measured(df, f"{out_dir}/{name}/{part}", mode)
         with lock:
-            audit.append(AuditRow(batch_id, name, OK, rows))
+            audit.append(AuditRow(batch_id, name, OK, put.rows, fingerprint=put.fingerprint))
         if after_write is not None:
             after_write(batch_id, name)
 
@@ -210,8 +261,7 @@ def load_batch(
         if failed.is_set():
             return
         try:
-            table = build_table(good_for(name), SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
-            written(name, table)
+            written(name, table(name))
         except BaseException:
             failed.set()
             raise
@@ -238,7 +288,35 @@ def load_batch(
         written(SUCCESS_LEDGER, success_ledger(data))
     except Exception as exc:  # the audit records the failure, whether it is raised or diverted
         error = "".join(traceback.format_exception_only(exc)).strip()
-        audit = [a for a in audit if a.table != current]
+        audit = [a for a in audit if a.table != current or a.status == ISOLATED]
+        if on_error == "isolate" and current in tables:
+
+            def attempt(where: Column) -> None:
+                write_table(table(current, where), f"{out_dir}/{ATTEMPTS}/{part}/{uuid.uuid4().hex}")
+
+            places = failing_records(good_for(current), attempt, parallel_writes)
+            if places:
+                if isolated is not None:
+                    isolated += places
+                return load_batch(
+                    spark,
+                    records,
+                    mapping,
+                    out_dir,
+                    batch_time,
+                    batch_id=batch_id,
+                    schema=schema,
+                    tables=tables,
+                    on_error=on_error,
+                    stage_records=stage_records,
+                    after_write=after_write,
+                    classified=mark_failed(classified, places),
+                    parallel_writes=parallel_writes,
+                    prepare=prepare,
+                    isolated=isolated,
+                    earlier=[*(a for a in audit if a.status == ISOLATED), AuditRow(batch_id, current, ISOLATED, len(places), error)],
+                    **table_options,
+                )
         if on_error != "dead_letter":
             audit.append(AuditRow(batch_id, current, ERROR, None, error))
             audit.sort(key=lambda a: outputs.index(a.table))
@@ -265,18 +343,28 @@ def divert_batch(classified: DataFrame, out_dir: str, batch_id: int) -> int:
         F.col("offset").alias("MSG_OFFSET"),
         F.col("value").alias("MSG_VALUE"),
         F.coalesce(F.col("reason"), F.lit("BATCH_FAILED")).alias("REASON"),
+        *topic_column(classified),
     )
     return write_table(rows, f"{out_dir}/{DEAD_LETTER}/batch={batch_id}")
 
 
 def write_audit(spark: SparkSession, audit: list[AuditRow], out_dir: str, batch_id: int) -> None:
     """One append of the batch's audit rows (a replay replaces its own rows)."""
-    rows = [(a.batch_id, a.table, a.status, a.rows, a.error) for a in audit]
+    rows = [(a.batch_id, a.table, a.status, a.rows, a.error, a.fingerprint) for a in audit]
     spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out_dir}/{BATCH_AUDIT}/batch={batch_id}"
     )
 
 
-def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """An output folder as written by ``load_batch``, without the batch column."""
-    return spark.read.parquet(f"{out_dir}/{name}").drop("batch")
+def read_output(spark: SparkSession, out_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """An output folder as written by ``load_batch``, without the batch column.
+
+    With a ``schema``, a folder that no batch has written yet is empty, not an error.
+    """
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(f"{out_dir}/{name}").drop("batch")
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

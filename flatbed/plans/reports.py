@@ -289,3 +289,22 @@ def compare_loads(batch: dict[str, DataFrame], stream: dict[str, DataFrame]) ->
         ).select(F.lit(name).alias("TABLE_NAME"), "*")
 
     return reduce(DataFrame.unionByName, [compare(name) for name in TABLE_NAMES])
+
+
+def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether two loads put the same rows into each order table: TABLE_NAME, ROWS_BEFORE, ROWS_AFTER, SAME.
+
+    Reads only the audits: rows and fingerprints of all batches of a load are
+    summed, so loads may be cut into batches differently.  Rows count with all
+    their columns, lineage ids included.
+    """
+
+    def totals(audit: DataFrame, name: str) -> DataFrame:
+        written = audit.where(F.col("TABLE_NAME").isin(list(TABLE_NAMES)) & (F.col("STATUS") == "OK"))
+        sums = [F.sum("ROW_COUNT").alias(f"ROWS_{name}"), F.sum(F.col("FINGERPRINT").cast("decimal(38,0)")).alias(name)]
+        return written.groupBy(F.lower("TABLE_NAME").alias("TABLE_NAME")).agg(*sums)
+
+    both = totals(before, "BEFORE").join(totals(after, "AFTER"), "TABLE_NAME", "full")
+    rows = [F.coalesce(f"ROWS_{name}", F.lit(0)).cast("long").alias(f"ROWS_{name}") for name in ("BEFORE", "AFTER")]
+    same = F.col("ROWS_BEFORE").eqNullSafe(F.col("ROWS_AFTER")) & F.col("BEFORE").eqNullSafe(F.col("AFTER"))
+    return both.select("TABLE_NAME", *rows, same.alias("SAME"))
