@@ -12,6 +12,7 @@ from parquet_rows import arrow
 from flatbed.jobs import loads
 from flatbed.jobs import tables as J
 from flatbed.plans import load as L
+from flatbed.plans.reports import compare_audits
 from flatbed.plans.tables import TABLE_NAMES
 
 
@@ -99,3 +100,25 @@ def test_failed_batch_raises_before_the_ledger(spark, data_dir):
     assert not os.path.exists(f"{out}/{L.SUCCESS_LEDGER}")
     errors = [r for r in L.read_output(spark, out, L.BATCH_AUDIT).collect() if r["STATUS"] == L.ERROR]
     assert [r["TABLE_NAME"] for r in errors] == ["order_tax_breakup"]
+
+
+def test_audits_tell_which_tables_changed(spark, data_root):
+    """Cutting text changes the tables that hold a text beyond its width, and no others."""
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r.TABLE_NAME: r for r in loads.load_comparison(spark, folder).collect()}
+    assert set(got) == set(TABLE_NAMES)
+    (before, _), (after, _) = loads.run_batch_load(spark, folder), loads.run_batch_load(spark, folder, truncate=True)
+    for name, row in got.items():
+        old, new = (Counter(map(tuple, L.read_output(spark, out, name).collect())) for out in (before, after))
+        assert (row.ROWS_BEFORE, row.ROWS_AFTER, row.SAME) == (old.total(), new.total(), old == new), name
+    assert {True, False} == {r.SAME for r in got.values()}
+    audit = L.read_output(spark, before, L.BATCH_AUDIT)
+    assert {r.SAME for r in compare_audits(audit, audit).collect()} == {True}
+
+
+def test_fingerprints_tell_rows_apart(spark, tmp_path):
+    rows = [("a", None), (None, "a"), ("", "a")]
+    prints = [L.write_measured(spark.createDataFrame([r], "x string, y string"), str(tmp_path / str(k))).fingerprint for k, r in enumerate(rows)]
+    assert len(set(prints)) == 3
+    both = [L.write_measured(spark.createDataFrame(rows[::step], "x string, y string").repartition(3), str(tmp_path / f"all{step}")) for step in (1, -1)]
+    assert both[0] == both[1] and both[0].rows == 3
