@@ -20,6 +20,10 @@ from flatbed.llm.frames import saved
 #: Query parameters that say where a reader came from.
 TRACKING = r"(?:utm_[a-z]+|ref|gclid|fbclid)=[^&#]*"
 
+#: The address in a page's canonical link, and in an element that sends readers on.
+CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+
 
 def after_scheme(url: Column) -> Column:
     """What follows the first `://`; empty for null or without one."""
@@ -37,27 +41,61 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(after_scheme(url), "^[^/?#]*([^?#]*)", 1)
 
 
+def without_dots(url: Column) -> Column:
+    """The url with the steps `.` and `..` of its path taken."""
+    steps = F.split(F.regexp_replace(F.regexp_extract(path_of(url), "(?s)^/(.*)", 1), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def step(done: Column, name: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(name == "..", up).when(name == ".", done).otherwise(F.concat(done, F.array(name)))
+
+    taken = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
+    rest = F.regexp_extract(after_scheme(url), "(?s)^[^?#]*(.*)", 1)
+    return F.when(path_of(url).rlike(r"/\.\.?(?:/|$)"), F.concat(root_of(url), F.lit("/"), taken, rest)).otherwise(url)
+
+
 def plain_url(url: Column) -> Column:
-    """The url without fragment and tracking parameters."""
-    url = F.regexp_replace(url, "#.*$", "")
+    """The url without fragment, tracking parameters and dots in its path."""
+    url = F.regexp_replace(url, "(?s)#.*$", "")
     url = F.regexp_replace(url, rf"([?&]){TRACKING}(?:&{TRACKING})*(?:&|$)", "$1")
-    return F.regexp_replace(url, "[?&]$", "")
+    return without_dots(F.regexp_replace(url, "[?&]$", ""))
 
 
-def named_url(html: Column, url: Column) -> Column:
-    """The url that a page redirects to or calls its canonical one, if any."""
-    link = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    moved = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>;]+)""", 1)
-    named = F.when(moved != "", moved).otherwise(link)
-    root = F.regexp_extract(url, "^[^:/?#]*://[^/?#]*", 0)
-    return F.when(named.startswith("/") & ~named.startswith("//"), F.concat(root, named)).when(named.contains("://"), named)
+def root_of(url: Column) -> Column:
+    """Scheme and host."""
+    return F.regexp_extract(url, "^[^:/?#]*://[^/?#]*", 0)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The whole url that a link on the page at `url` means; null if the link is empty or leads to no page."""
+    link = F.regexp_replace(F.trim(link), "(?i)&(?:amp|#0*38|#x0*26);", "&")
+    root, folder = root_of(url), F.regexp_extract(path_of(url), "(?s)^/(.*/)?", 1)
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when((link == "") | (root == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(root, "^[^:]*:", 0), link))
+        .when(link.startswith("/"), F.concat(root, link))
+        .when(link.startswith("?"), F.concat(F.regexp_extract(url, "^[^?#]*", 0), link))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(root, F.lit("/"), folder, link))
+    )
 
 
 def page_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of urls that lead to the same page, from `url` and `html`: url, other."""
-    others = F.array(plain_url(F.col("url")), named_url(F.col("html"), F.col("url")))
-    pairs = pages.where("url is not null").select("url", F.explode(others).alias("other"))
-    return pairs.where("other is not null and other != '' and other != url").distinct()
+    """Pairs of urls that lead to the same page, from `url` and `html`: url, other.
+
+    A page is tied to its own plain url, to the one that it redirects to and to
+    the one that it calls canonical.
+    """
+    url, html = F.col("url"), F.col("html")
+    named = [resolved(F.regexp_extract(html, pattern, 1), url) for pattern in (CANONICAL, REFRESH)]
+    return plain_edges(pages.where("url is not null"), url, *named)
+
+
+def plain_edges(rows: DataFrame, *others: Column) -> DataFrame:
+    """Pairs of `url` and the plain form of each other url that is not null."""
+    named = rows.select("url", F.explode(F.array(*others)).alias("other")).where("other is not null")
+    return named.select("url", plain_url(F.col("other")).alias("other")).where("other != '' and other != url").distinct()
 
 
 def fit_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,7 +121,11 @@ def judge(pages: DataFrame, rules: DataFrame, edges: DataFrame | None = None) ->
     themselves. A null url has an empty host and path, and is allowed.
     """
     found = page_edges(pages)
-    found = saved(found if edges is None else found.union(edges), "url-edges")
+    if edges is not None:
+        given = edges.toDF("url", "target").where("url is not null")
+        found = found.union(plain_edges(given, F.col("url"), F.col("target")))
+        found = found.union(plain_edges(given.select(F.col("target").alias("url")).where("url is not null"), F.col("url")))
+    found = saved(found, "url-edges")
     urls = pages.select("url").union(found.select("url")).union(found.select("other")).where("url is not null").distinct()
     fitted = saved(fit_rules(urls, rules), "url-rules")
     aliases = components(found)

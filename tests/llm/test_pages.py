@@ -108,6 +108,42 @@ def test_decisions_reach_other_addresses(spark):
     assert url_rules.judge(rows.limit(0), rules).collect() == []
 
 
+def test_pages_keep_every_link(spark):
+    link, moved = '<link rel=canonical href="{}">'.format, '<meta http-equiv=refresh content="0; url={}">'.format
+    url = "https://own.test/a/b/page?x=1#top"
+    # Links as pages write them, and what a browser makes of them.
+    links = {
+        "http://h.test/x": "http://h.test/x",
+        "//h.test/x": "https://h.test/x",
+        "/x": "https://own.test/x",
+        "x.html": "https://own.test/a/b/x.html",
+        "../x": "https://own.test/a/x",
+        "./../../../x/.": "https://own.test/x/",
+        "..": "https://own.test/a/",
+        "?y=2&amp;z=3": "https://own.test/a/b/page?y=2&z=3",
+        "x?u=http://h.test/../y": "https://own.test/a/b/x?u=http://h.test/../y",
+        "x?utm_source=feed&#38;y=1": "https://own.test/a/b/x?y=1",
+        "#part": None,
+        "mailto:a@h.test": None,
+        "javascript:open('http://h.test/')": None,
+    }
+    rows = [(f"{url}{k}", form(written)) for k, written in enumerate(links) for form in (link, moved)]
+    rows += [(f"{url}-both", moved("/r") + link("/c")), ("http://bare.test", link("x")), ("no scheme", link("x")), (None, link("/x")), ("http://n.test/", None)]
+    found = {tuple(r) for r in url_rules.page_edges(spark.createDataFrame(rows, "url string, html string")).collect()}
+    plain = "https://own.test/a/b/page?x=1"
+    want = {(f"{url}{k}", to) for k, to in enumerate(links.values()) if to} | {(f"{url}{k}", plain) for k in range(len(links))}
+    want |= {(f"{url}-both", to) for to in (plain, "https://own.test/r", "https://own.test/c")} | {("http://bare.test", "http://bare.test/x")}
+    assert found == want
+
+
+def test_known_redirects_join_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.test/x", None), (2, "http://b.test/y?ref=1", None), (3, "http://c.test/", None)], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("b.test", "/", "block")], "host string, path string, verdict string")
+    edges = spark.createDataFrame([("http://a.test/x#top", "http://b.test/y#end"), (None, "http://c.test/"), ("http://c.test/", None)], "a string, b string")
+    found = {r.page_id: r.verdict for r in url_rules.judge(pages, rules, edges).collect()}
+    assert found == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, 200), (300, 200), (7, 7), (500, 100)]
     found = dict(map(tuple, components.components(spark.createDataFrame(edges, "a long, b long")).collect()))
