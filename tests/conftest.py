@@ -20,6 +20,10 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("flatbed-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        # Tests have few rows, for which compiling a plan takes longer than running it.
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flatbed-tests-"))
