@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatbed.jobs.common import batch_time, good, records
 from flatbed.jobs.loads import run_batch_load
 from flatbed.plans import load as L
-from flatbed.plans import reports
+from flatbed.plans import purchases, reports
 from flatbed.plans.mapping import read_column_map
 from flatbed.plans.tables import TABLE_NAMES
 from flatbed.session import read_table, run_dir
@@ -38,6 +38,21 @@ def seller_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_daily_sales(good(spark, data_dir))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every current order costs beside what was authorised, charged and refunded for it."""
+    return purchases.payment_reconciliation(good(spark, data_dir))
+
+
+def status_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each seller's sublines stay in one status before the next."""
+    return purchases.status_lead_times(good(spark, data_dir))
+
+
+def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders tied together by returns, exchanges and splits."""
+    return purchases.order_families(good(spark, data_dir))
+
+
 def staging_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and repeated keys in each order table of a batch load."""
     out, _ = run_batch_load(spark, data_dir)
