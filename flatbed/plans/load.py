@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from flatbed.plans.isolate import failing_records, mark_failed
 from flatbed.plans.mapping import Mapping
-from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, missing_paths, read_paths
+from flatbed.plans.tables import SPECS, TABLE_NAMES, build_table, mapped_table, missing_paths, read_paths
 from flatbed.sources.messages import classify, good_documents, select_where
 from flatbed.sources.schema import ORDER_DOCUMENT, keep_paths
 
@@ -191,6 +191,7 @@ def load_batch(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     isolated: list[Row] | None = None,
     earlier: Sequence[AuditRow] = (),
+    further: Sequence[str] = (),
     **table_options,
 ) -> list[AuditRow]:
     """Load one batch of bus records into the order tables under ``out_dir``.
@@ -207,6 +208,8 @@ def load_batch(
     as it does the rows of ``earlier``.  ``after_write`` is called with
     (batch_id, output name) after each output is written; ``prepare`` is a step
     of the caller's own over the good documents behind each order table.
+    ``further`` names tables of the mapping that are not order tables; each is
+    written beside them, with the grain that its mapped paths give.
 
     The order tables are independent, so up to ``parallel_writes`` of them
     are written at once as concurrent Spark jobs, which keeps the cluster
@@ -215,6 +218,8 @@ def load_batch(
     written only after every table.
     """
     part = f"batch={batch_id}"
+    specs = SPECS | {name: mapped_table(name, mapping[name]) for name in further}
+    tables = [*(name for name in tables if name not in further), *further]
     if classified is None:
         classified = classify(records, schema, spread=spread)
     if stage_records:
@@ -224,7 +229,7 @@ def load_batch(
 
         def good_for(name: str) -> DataFrame:
             # Each table reads only the leaf columns it uses from the staged copy.
-            wanted = ["partition", "offset", "reason", "topicName", *read_paths(SPECS[name], mapping.get(name, ()), schema)]
+            wanted = ["partition", "offset", "reason", "topicName", *read_paths(specs[name], mapping.get(name, ()), schema)]
             wanted += ["topic"] if "topic" in data.columns else []
             columns = data.schema if prepare else keep_paths(data.schema, wanted)
             return staged_good(spark.read.schema(columns).parquet(staged_path))
@@ -239,7 +244,7 @@ def load_batch(
     def table(name: str, where: Column | None = None) -> DataFrame:
         good = good_for(name) if where is None else good_for(name).where(where)
         good = prepare(good) if prepare else good
-        return build_table(good, SPECS[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
+        return build_table(good, specs[name], mapping.get(name, ()), batch_time, schema=schema, **table_options)
 
     audit: list[AuditRow] = [*earlier]
     schemas: dict[str, T.StructType] = {}
@@ -271,7 +276,7 @@ def load_batch(
         written(DEAD_LETTER, dead_letters(bad))
         buildable = []
         for name in tables:
-            lacking = missing_paths(SPECS[name], schema)
+            lacking = missing_paths(specs[name], schema)
             if lacking:
                 audit.append(AuditRow(batch_id, name, SKIPPED, None, "missing paths: " + ", ".join(lacking)))
             else:
@@ -314,6 +319,7 @@ def load_batch(
                     parallel_writes=parallel_writes,
                     prepare=prepare,
                     isolated=isolated,
+                    further=further,
                     earlier=[*(a for a in audit if a.status == ISOLATED), AuditRow(batch_id, current, ISOLATED, len(places), error)],
                     **table_options,
                 )

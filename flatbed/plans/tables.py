@@ -280,6 +280,24 @@ TABLE_NAMES = tuple(t.name for t in TABLES)
 SPECS = {t.name: t for t in TABLES}
 
 
+def mapped_table(name: str, columns: Sequence[MappedColumn], schema: T.StructType = ORDER_DOCUMENT) -> TableSpec:
+    """A further table whose grain follows from its mapping alone.
+
+    Every array that a mapped path lies under is exploded, parents first, and
+    keeps a row with NULLs where it is missing or empty.  Arrays beside each
+    other multiply.
+    """
+    arrays: dict[str, Explode] = {}
+    for column in columns:
+        steps = column.json_path.split(".")
+        for k in range(1, len(steps)):
+            path = ".".join(steps[:k])
+            f = field_at(schema, path)
+            if f is not None and isinstance(f.dataType, T.ArrayType):
+                arrays.setdefault(path, Explode(path, "_" + path.replace(".", "_")))
+    return TableSpec(name, tuple(arrays.values()))
+
+
 def missing_paths(spec: TableSpec, schema: T.StructType) -> list[str]:
     """Paths a table's grain or key needs that the reading schema lacks."""
     return [p for p in spec.required if field_at(schema, p) is None]

@@ -11,7 +11,9 @@ import model
 from parquet_rows import arrow
 from flatbed.jobs import loads
 from flatbed.jobs import tables as J
+from flatbed.jobs.common import batch_time, records
 from flatbed.plans import load as L
+from flatbed.plans.mapping import MappedColumn
 from flatbed.plans.reports import compare_audits
 from flatbed.plans.tables import TABLE_NAMES
 
@@ -122,3 +124,29 @@ def test_fingerprints_tell_rows_apart(spark, tmp_path):
     assert len(set(prints)) == 3
     both = [L.write_measured(spark.createDataFrame(rows[::step], "x string, y string").repartition(3), str(tmp_path / f"all{step}")) for step in (1, -1)]
     assert both[0] == both[1] and both[0].rows == 3
+
+
+def test_table_from_a_mapping_alone(spark, data_dir):
+    rows, places = [], []
+    for r in model.good(model.records(arrow(data_dir, "order_messages"))):
+        order = r["doc"]["order"]
+        lineage = model.key(r["doc"].get("topicName"), model.BATCH_TIME, r["partition"], r["offset"])
+        for line in model.elements(order.get("lineItems")):
+            for date in model.elements((line or {}).get("orderDates")):
+                line_, date_ = line or {}, date or {}
+                flag = model.integer_rule(line_.get("isGiftWrapItem"))
+                item = (line_.get("itemDetail") or {}).get("itemId")
+                row = order.get("sellerId"), order["id"], line_.get("lineNo"), item, flag, date_.get("type"), date_.get("expected")
+                rows.append((*row, lineage))
+                places.append((r["partition"], r["offset"]))
+    want = Counter(model.dedup(rows, places, len(rows[0]) - 1))
+    assert Counter(tuple(r) for r in loads.custom_mapped_table(spark, data_dir).collect()) == want
+
+
+def test_mapped_table_is_audited_beside_the_order_tables(spark, data_dir, tmp_path):
+    columns = {"sellers": (MappedColumn("SELLER_ID", "order.sellerId"),)}
+    audit = L.load_batch(spark, records(spark, data_dir), columns, str(tmp_path), batch_time(), tables=["order_header"], further=["sellers"])
+    assert [(a.table, a.status) for a in audit] == [(name, "OK") for name in ("dead_letter", "order_header", "sellers", "success_ledger")]
+    written = L.read_output(spark, str(tmp_path), "sellers")
+    assert written.columns == ["SELLER_ID", "DW_SOURCE_ID"]
+    assert written.select("SELLER_ID").distinct().count() == written.count()
